@@ -471,20 +471,30 @@ def apply_date_blocks(blocked: DataFrame | None, actions: DataFrame) -> tuple[Da
     return kept, rejects
 
 
-def ingest_purchases(purchases: DataFrame, intake: DataFrame, as_of: str | datetime
+def ingest_purchases(purchases: DataFrame, intake: DataFrame, as_of: str | datetime,
+                     seen_events: DataFrame | None = None, earlier_firsts: DataFrame | None = None
                      ) -> tuple[DataFrame, DataFrame]:
     """Checkout webhooks into purchases: redeliveries ignored, first purchase per session wins.
 
-    Intake is taken in (received_at, event_id) order. Returns
-    ``(outcomes, inserted_purchases)``; outcomes hold one row per distinct
-    event: event_id, outcome, matched_purchase_id, matched_event_id.
+    Intake is taken in (received_at, event_id) order. ``seen_events`` (event_id)
+    and ``earlier_firsts`` (stripe_session_id, event_id) carry what earlier
+    batches of a stream already processed and inserted. Returns
+    ``(outcomes, inserted_purchases)``; outcomes hold one row per new event:
+    event_id, outcome, matched_purchase_id, matched_event_id, stripe_session_id.
     """
     events = intake.dropDuplicates(["event_id"])
+    if seen_events is not None:
+        events = events.join(seen_events.select("event_id"), "event_id", "left_anti")
     session = F.col("stripe_session_id")
-    order = F.struct("received_at", "event_id")
-    firsts = (events.where(session.isNotNull())
-              .groupBy("stripe_session_id")
-              .agg(F.min_by(F.col("event_id"), order).alias("__first_event")))
+    order = F.struct(F.lit(1).alias("p"), F.col("received_at").alias("t"), F.col("event_id").alias("e"))
+    candidates = events.where(session.isNotNull()).select("stripe_session_id", "event_id", order.alias("o"))
+    if earlier_firsts is not None:
+        candidates = candidates.unionByName(earlier_firsts.select(
+            "stripe_session_id", "event_id",
+            F.struct(F.lit(0).alias("p"), F.lit(None).cast("timestamp").alias("t"),
+                     F.col("event_id").alias("e")).alias("o")))
+    firsts = (candidates.groupBy("stripe_session_id")
+              .agg(F.min_by(F.col("event_id"), F.col("o")).alias("__first_event")))
     stored = (purchases.where(session.isNotNull())
               .groupBy("stripe_session_id").agg(F.min("id").alias("matched_purchase_id")))
     j = (events.join(firsts, "stripe_session_id", "left")
@@ -496,7 +506,8 @@ def ingest_purchases(purchases: DataFrame, intake: DataFrame, as_of: str | datet
         F.when(inserted_flag, F.lit("inserted")).otherwise(F.lit("duplicate")).alias("outcome"),
         "matched_purchase_id",
         F.when(F.col("matched_purchase_id").isNull() & ~is_first, F.col("__first_event"))
-        .alias("matched_event_id"))
+        .alias("matched_event_id"),
+        "stripe_session_id")
     defaults = insert_defaults("purchases", as_of)
     new = j.where(inserted_flag)
     have = set(intake.columns)

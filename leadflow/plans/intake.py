@@ -230,7 +230,7 @@ def ingest_purchases(spark: SparkSession, tables_dir: str, as_of: str = REPORT_A
     out_dir = out_dir or new_run_dir(spark, "ingest_purchases")
     outcomes, inserted = merges.ingest_purchases(load_table(spark, tables_dir, "purchases"),
                                                  load_table(spark, tables_dir, "purchase_intake"), as_of)
-    outcomes = write_table(outcomes, f"{out_dir}/outcomes")
+    outcomes = write_table(outcomes.drop("stripe_session_id"), f"{out_dir}/outcomes")
     write_table(inserted, f"{out_dir}/purchases_appended")
     write_table(outcomes.where(F.col("outcome") == "duplicate"), f"{out_dir}/duplicates")
     return outcomes

@@ -48,6 +48,44 @@ SELECT CAST(total_leads AS BIGINT) AS total_leads,
 FROM l, b, d, p
 """
 
+LEAD_COUNTS_SQL = """
+SELECT count(*) AS total_leads,
+       CAST(count(*) FILTER (WHERE segment = 'athlete') AS BIGINT) AS athlete_leads,
+       CAST(count(*) FILTER (WHERE segment = 'lifestyle') AS BIGINT) AS lifestyle_leads
+FROM leads
+"""
+
+LEADS_THIS_WEEK_SQL = """
+SELECT count(*) AS leads_this_week FROM leads WHERE created_at >= TIMESTAMPTZ '2025-06-23 00:00:00+00'
+"""
+
+HOT_LEADS_SQL = """
+SELECT count(*) AS hot_leads FROM leads
+WHERE lead_status IN ('New', 'Contacted') AND created_at > TIMESTAMPTZ '2025-06-20 12:00:00+00'
+"""
+
+CLOSE_RATE_SQL = """
+SELECT CAST(count(*) FILTER (WHERE lead_status = 'Closed') AS BIGINT) AS closed_leads,
+       CAST(coalesce(round(CAST(count(*) FILTER (WHERE lead_status = 'Closed') AS DOUBLE)
+                           / nullif(count(*), 0) * 100), 0) AS INTEGER) AS close_rate
+FROM leads
+"""
+
+BOOKING_COUNTS_SQL = """
+SELECT count(*) AS total_bookings,
+       CAST(count(*) FILTER (WHERE booking_date >= DATE '2025-06-27') AS BIGINT) AS upcoming_bookings
+FROM bookings
+"""
+
+DEAL_VALUE_TOTAL_SQL = """
+SELECT CAST(coalesce(sum(deal_value), 0) AS DECIMAL(28,2)) AS total_deal_value FROM deals
+"""
+
+PURCHASE_TOTALS_SQL = """
+SELECT count(*) AS total_purchases, CAST(coalesce(sum(amount_paid), 0) AS DECIMAL(28,2)) AS purchase_revenue
+FROM purchases
+"""
+
 STATUS_COUNTS_SQL = """
 SELECT coalesce(nullif(lead_status, ''), 'New') AS status, count(*) AS leads
 FROM leads GROUP BY 1

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from leadflow.sources.tables import checkpointed
 from pyspark.sql import Window
 
 
@@ -67,7 +69,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
              .withColumn("__pid", F.spark_partition_id())
              .withColumn("__mid", F.monotonically_increasing_id()))
     local = local.withColumn("__local", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33) + 1)
-    local = local.checkpoint(eager=True)
+    local = local.transform(checkpointed)
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.sources.tables import checkpointed
 from leadflow.functions.expressions import email_key, phone_key
 
 
@@ -81,37 +82,44 @@ def person_links(leads: DataFrame, contacts: DataFrame, bookings: DataFrame,
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(node, label): the smallest node name in each node's connected group.
-
-    Iterates min-label propagation through the keys until a round changes no
-    label; each round's labels are checkpointed, which cuts the lineage and
-    lets a lost executor recompute only the current round.
+    """(node, group, group_min): each node's connected group and the group's smallest node name.
+
+    Nodes get unique long ids (checkpointed at once, so every round sees the
+    same ids) and labels are propagated as longs, which keeps every grouped
+    minimum a hash aggregate with a map-side partial step. A round takes the
+    smallest label per key, then per node, until no label changes; each
+    round's labels are checkpointed, which cuts the lineage and lets a lost
+    executor recompute only the current round. The smallest node name of a
+    group is found once at the end.
     """
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    edges = edges.checkpoint()
+    ids = (nodes.select("node").distinct()
+           .withColumn("nid", F.monotonically_increasing_id()).transform(checkpointed))
+    links = edges.join(ids, "node").select("nid", "key").transform(checkpointed)
+    labels = ids.select("nid", F.col("nid").alias("label"))
     rounds = 0
     while True:
         rounds += 1
-        key_min = (edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label")))
-        pulled = (edges.join(key_min, "key").groupBy("node").agg(F.min("label").alias("pulled")))
-        nxt = (labels.join(pulled, "node", "left")
-               .select("node", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label")))
+        key_min = links.join(labels, "nid").groupBy("key").agg(F.min("label").alias("key_label"))
+        pulled = links.join(key_min, "key").groupBy("nid").agg(F.min("key_label").alias("pulled"))
+        nxt = (labels.join(pulled, "nid", "left")
+               .select("nid", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label")))
                        .alias("label"),
-                       (F.coalesce(F.col("pulled"), F.col("label")) < F.col("label")).alias("moved"))
-               .checkpoint())
+                       F.coalesce(F.col("pulled") < F.col("label"), F.lit(False)).alias("moved"))
+               .transform(checkpointed))
         moved = nxt.where(F.col("moved")).limit(1).count()
         labels = nxt.drop("moved")
         if moved == 0 or (max_rounds is not None and rounds >= max_rounds):
-            return labels
+            break
+    named = labels.join(ids, "nid").select("node", F.col("label").alias("group"))
+    firsts = named.groupBy("group").agg(F.min("node").alias("group_min"), F.count(F.lit(1)).alias("group_size"))
+    return named.join(firsts, "group")
 
 
 def resolve_people(leads: DataFrame, contacts: DataFrame, bookings: DataFrame,
                    purchases: DataFrame) -> DataFrame:
     """Every record with its person id (smallest 'tbl:id' in its group) and group size."""
     nodes, edges = person_links(leads, contacts, bookings, purchases)
-    labels = connected_groups(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select(F.split_part(F.col("node"), F.lit(":"), F.lit(1)).alias("tbl"),
-                    F.expr("substring(node, instr(node, ':') + 1)").alias("record_id"),
-                    F.col("label").alias("person_id"), "group_size"))
+    groups = connected_groups(nodes, edges)
+    return groups.select(F.split_part(F.col("node"), F.lit(":"), F.lit(1)).alias("tbl"),
+                         F.expr("substring(node, instr(node, ':') + 1)").alias("record_id"),
+                         F.col("group_min").alias("person_id"), "group_size")

@@ -24,6 +24,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.sources.tables import checkpointed
 from leadflow.functions.expressions import SEGMENTS, in_set, stable_id, ts_lit
 from leadflow.sources.schemas import LEADS, columns
 
@@ -225,13 +226,13 @@ def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: in
     """
     p = patches.select("_seq", F.col("lead_id").alias("lead"), "segment", F.col("phone").alias("new"))
     original = leads.select(F.col("id").alias("lead"), "segment", F.col("phone").alias("orig"))
-    p = p.join(original, ["lead", "segment"], "left").checkpoint()
+    p = p.join(original, ["lead", "segment"], "left").transform(checkpointed)
     wanted = p.where(F.col("new").isNotNull()).select("segment", F.col("new").alias("phone")).distinct()
     base = (leads.where(F.col("phone").isNotNull()).select("segment", "phone")
             .join(wanted, ["segment", "phone"], "left_semi")
             .groupBy("segment", "phone").agg(F.count(F.lit(1)).alias("base"))
             .select(F.col("segment").alias("__bseg"), F.col("phone").alias("__bphone"), "base"))
-    base = base.checkpoint()
+    base = base.transform(checkpointed)
 
     flags = p.select("_seq", F.lit(True).alias("accepted"))
     rounds = 0
@@ -265,7 +266,7 @@ def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: in
                            | ((F.coalesce(F.col("base"), F.lit(0)) + F.coalesce(F.col("__moved"), F.lit(0))
                                - F.col("before").eqNullSafe(F.col("new")).cast("int")) <= 0))
                           .alias("next")))
-        cmp = flags.join(judged, "_seq").checkpoint()
+        cmp = flags.join(judged, "_seq").transform(checkpointed)
         changed = cmp.where(F.col("accepted") != F.col("next")).limit(1).count()
         flags = cmp.select("_seq", F.col("next").alias("accepted"))
         if changed == 0 or (max_rounds is not None and rounds >= max_rounds):

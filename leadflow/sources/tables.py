@@ -74,3 +74,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     spark = df.sparkSession
     return spark.read.schema(df.schema).parquet(path) if not partition_by else (
         spark.read.parquet(path).select(*df.columns))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` into the session's checkpoint folder.
+
+    The result keeps ``df``'s partitioning and has no lineage behind it, so a
+    lost executor never forces recomputation of earlier iterations.
+    """
+    return df.checkpoint(eager=True)

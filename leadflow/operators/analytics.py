@@ -66,8 +66,9 @@ def fit_intent_model(interactions: DataFrame) -> PipelineModel:
 def score_intents(model: PipelineModel, interactions: DataFrame) -> DataFrame:
     """(id, labelled, intent_detected, predicted_intent, confidence) for every call."""
     labels = model.stages[0].labelsArray[0]
-    scored = model.transform(_call_text(interactions).withColumn(
-        "intent_detected", F.coalesce(F.col("intent_detected"), F.lit(""))))
+    # The label indexer is only for training; scoring runs the feature and model stages.
+    scorer = PipelineModel(model.stages[1:])
+    scored = scorer.transform(_call_text(interactions))
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_intent", labels=labels)
     return to_name.transform(scored).select(
         "id", _labelled(interactions).alias("labelled"),

@@ -78,3 +78,16 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     numbered = local.join(F.broadcast(offsets), "__pid").withColumn(
         name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("int"))
     return numbered.drop("__pid", "__mid", "__local", "__offset")
+
+
+def combine_rows(*frames: DataFrame) -> DataFrame:
+    """Combine one-row frames with disjoint columns into a single row, without a join.
+
+    The rows are stacked (each fills only its own columns) and one global
+    aggregate keeps each column's non-NULL value.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    cols = [c for f in frames for c in f.columns]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])

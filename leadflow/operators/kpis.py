@@ -19,6 +19,7 @@ from leadflow.functions.expressions import (
     as_instant, or_default, rounded_percent, ts_lit, utc_date,
     utc_week_start_instant, week_start,
 )
+from leadflow.functions.ordering import combine_rows
 
 FUNNEL_BOOKED = ["Booked", "Showed", "Closed"]
 HOT_STATUSES = ["New", "Contacted"]
@@ -203,3 +204,37 @@ def deal_value_by_stage(deals: DataFrame) -> DataFrame:
                  money_sum(value).alias("total_value"),
                  F.count(value).alias("valued_deals"),
                  F.coalesce(F.sum(weighted), F.lit(0)).cast("decimal(38,4)").alias("weighted_value")))
+
+
+def dashboard_panels(leads: DataFrame, bookings: DataFrame) -> DataFrame:
+    """One row of the dashboard's nested panels.
+
+    ``status_counts`` (status → leads), ``top_sources`` (five), ``recent_activity``
+    (ten newest sign-ups and bookings) and ``recent_bookings`` (five newest).
+    Each panel is reduced to its bounded rows before it is collected.
+    """
+    from leadflow.operators import listings
+
+    statuses = status_counts(leads).agg(
+        F.map_from_entries(F.collect_list(F.struct("status", "leads"))).alias("status_counts"))
+    sources = top_sources(leads, 5).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "source", "leads"))),
+                    lambda x: F.struct(x["source"].alias("source"), x["leads"].alias("leads")))
+        .alias("top_sources"))
+    activity = listings.recent_activity(leads, bookings, 10).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("row_no", "type", "name", "time"))),
+                    lambda x: F.struct(x["type"].alias("type"), x["name"].alias("name"), x["time"].alias("time")))
+        .alias("recent_activity"))
+    recent = listings.recent_bookings(bookings, 5)
+    booking_cols = [c for c in recent.columns if c != "row_no"]
+    latest = recent.agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("row_no", F.struct(*booking_cols).alias("b")))),
+                    lambda x: x["b"]).alias("recent_bookings"))
+    return combine_rows(statuses, sources, activity, latest)
+
+
+def dashboard_with_panels(leads: DataFrame, bookings: DataFrame, deals: DataFrame, purchases: DataFrame,
+                          as_of: str | datetime, credits: DataFrame | None = None) -> DataFrame:
+    """The dashboard's scalars and its nested panels in one row."""
+    return combine_rows(dashboard(leads, bookings, deals, purchases, as_of, credits),
+                        dashboard_panels(leads, bookings))

@@ -98,7 +98,8 @@ def keyed_upsert(target: DataFrame, changes: DataFrame, table: str, scope: list[
                .join(folds.where(F.col("__key").isNotNull()).select(*scope, "__key"), scope + ["__key"],
                      "left_semi")
                .groupBy(*scope, "__key").agg(F.min("id").alias("__target")))
-    matched = folds.join(holders, scope + ["__key"], "left")
+    # One row per batch key: computed once and reused by the update and insert branches.
+    matched = folds.join(holders, scope + ["__key"], "left").transform(checkpointed)
 
     updates = matched.where(F.col("__target").isNotNull()).drop(*scope, "__key", "__solo", "__first")
     t = target.join(updates, target["id"] == updates["__target"], "left")
@@ -308,6 +309,40 @@ def patch_leads(leads: DataFrame, changes: DataFrame, as_of: str | datetime
     return nxt, rejects
 
 
+def patch_by_id(df: DataFrame, changes: DataFrame, as_of: str | datetime,
+                allowed: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Partial update by id for any table (contacts, deals, purchases, ...).
+
+    ``changes`` holds ``id``, ``_seq``, ``_set`` and the values. Mentioned
+    columns take the last mentioning change's value, NULL included; ``allowed``
+    limits which columns a change may set (default: all but id). A change for
+    an unknown id is refused, never inserted. Tables with ``updated_at`` get it
+    stamped on patched rows. Returns ``(next_table, rejects)``.
+    """
+    cols = [c for c in (allowed or df.columns) if c != "id" and c in changes.columns]
+    keep = F.array(*[F.lit(c) for c in cols])
+    known = df.select(F.col("id"), F.lit(True).alias("__known"))
+    ch = (changes.select("id", "_seq", F.array_intersect(F.col("_set"), keep).alias("_set"), *cols)
+          .join(known, "id", "left"))
+    rejects = ch.where(F.col("__known").isNull()).select("_seq", "id", F.lit("unknown_id").alias("reject_reason"))
+    accepted = ch.where(F.col("__known").isNotNull() & (F.size("_set") > 0))
+    folds = accepted.groupBy(F.col("id").alias("__pid")).agg(*_fold_aggs(cols))
+    t = df.join(folds, df["id"] == folds["__pid"], "left")
+    hit = F.col("__pid").isNotNull()
+    stamp = ts_lit(as_of)
+    nxt = t.select(*[
+        (_folded(c, F.col(c)) if c in cols else
+         F.when(hit, stamp).otherwise(F.col(c)) if c == "updated_at" else F.col(c)).alias(c)
+        for c in df.columns])
+    return nxt, rejects
+
+
+def delete_by_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Remove rows whose id is in ``ids`` (first column); unknown ids change nothing."""
+    gone = ids.select(F.col(ids.columns[0]).alias("id")).where(F.col("id").isNotNull())
+    return df.join(gone, "id", "left_anti")
+
+
 def patch_bookings(bookings: DataFrame, changes: DataFrame, as_of: str | datetime,
                    deletes_first: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply booking patches (date, time, status, notes only) and, optionally, deletes.
@@ -440,11 +475,15 @@ def upsert_settings(settings: DataFrame | None, actions: DataFrame) -> tuple[Dat
     return last.select("setting_key", "s.setting_value", "s.updated_at"), rejects
 
 
-def settings_map(settings: DataFrame) -> DataFrame:
-    """One row: a map from each setting key to its value; empty, never NULL, without settings."""
-    return settings.agg(F.coalesce(
-        F.map_from_entries(F.collect_list(F.struct("setting_key", "setting_value"))),
-        F.create_map().cast("map<string,boolean>")).alias("settings"))
+def settings_map(settings: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """A map from each setting key to its value, one row per ``by`` group.
+
+    Without groups there is exactly one row, and its map is empty, never NULL,
+    when there are no settings. Keys must be unique within a group.
+    """
+    m = F.coalesce(F.map_from_entries(F.collect_list(F.struct("setting_key", "setting_value"))),
+                   F.create_map().cast("map<string,boolean>")).alias("settings")
+    return settings.groupBy(*by).agg(m) if by else settings.agg(m)
 
 
 def apply_date_blocks(blocked: DataFrame | None, actions: DataFrame) -> tuple[DataFrame, DataFrame]:

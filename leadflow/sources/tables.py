@@ -83,3 +83,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     lost executor never forces recomputation of earlier iterations.
     """
     return df.checkpoint(eager=True)
+
+
+def export_json(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Rows as JSON text (nested values included, NULLs written as null, times in UTC).
+
+    With ``path`` the objects are also written there as JSON lines.
+    """
+    opts = {"ignoreNullFields": "false", "timeZone": "UTC",
+            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"}
+    out = df.select(F.to_json(F.struct(*df.columns), opts).alias("json"))
+    if path:
+        out.write.text(path)
+    return out

@@ -267,3 +267,44 @@ def test_backfill_prefers_existing_contacts_then_athletes(spark):
     added = sorted((r["phone"] or "-", r["athlete_lead_id"], r["lifestyle_lead_id"])
                    for r in nxt.where(F.col("id") != "C1").collect())
     assert added == [("-", "L04", None), ("222", "L03", None)]
+
+
+def test_generic_patch_delete_and_append(spark):
+    deals = make(spark, "deals", [{"id": "P1", "segment": "athlete", "stage": "New Lead", "notes": "x"},
+                                  {"id": "P2", "segment": "athlete", "stage": "New Lead"}])
+    changes = spark.createDataFrame(
+        [("P1", 1, ["stage", "notes"], "Closed Won", None), ("P1", 2, ["stage"], "Lost", "ignored"),
+         ("P9", 3, ["stage"], "Closed Won", None)],
+        "id string, _seq long, _set array<string>, stage string, notes string")
+    nxt, rejects = merges.patch_by_id(deals, changes, "2025-06-27 12:00:00")
+    got = {r["id"]: (r["stage"], r["notes"], r["updated_at"] is not None) for r in nxt.collect()}
+    assert got == {"P1": ("Lost", None, True), "P2": ("New Lead", None, False)}
+    assert [r["id"] for r in rejects.collect()] == ["P9"]
+    left = merges.delete_by_ids(nxt, spark.createDataFrame([("P2",), ("P7",)], "id string"))
+    assert [r["id"] for r in left.collect()] == ["P1"]
+
+    from leadflow.operators import quality
+    new = spark.createDataFrame([(5, ["segment", "stage"], "athlete", None), (6, ["segment"], "gym", None)],
+                                "_seq long, _set array<string>, segment string, stage string")
+    appended, refused = quality.append_records(left, new, "deals", "2025-06-27 12:00:00")
+    rows = {r["id"]: r for r in appended.collect()}
+    assert len(rows) == 2 and [r["_seq"] for r in refused.collect()] == [6]
+    added = [r for k, r in rows.items() if k != "P1"][0]
+    assert added["stage"] is None and added["created_at"] is not None
+
+
+def test_dashboard_panels_are_one_row(spark):
+    leads = make(spark, "leads", [lead(1, lead_status=None, source="Web"), lead(2, source="Web"),
+                                  lead(3, lead_status="Closed", source=None)])
+    bookings = make(spark, "bookings", [{"id": "B1", "created_at": t(2025, 6, 5), "full_name": ""}])
+    row = kpis.dashboard_panels(leads, bookings).collect()
+    assert len(row) == 1
+    assert row[0]["status_counts"] == {"New": 2, "Closed": 1}
+    assert [s["source"] for s in row[0]["top_sources"]] == ["Web", "Unknown"]
+    assert row[0]["recent_activity"][0]["name"] == "Unknown"
+    assert [b["id"] for b in row[0]["recent_bookings"]] == ["B1"]
+
+
+def test_settings_map_is_never_null(spark):
+    empty = spark.createDataFrame([], SCHEMAS["settings"])
+    assert merges.settings_map(empty).collect()[0]["settings"] == {}

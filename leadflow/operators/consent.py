@@ -75,14 +75,17 @@ def opt_out_log(opt_outs: DataFrame) -> DataFrame:
 
 def unmatched_opt_outs(opt_outs: DataFrame, leads: DataFrame, contacts: DataFrame) -> DataFrame:
     """Opt-out senders whose raw and normalised forms match no lead or contact phone."""
-    phones = (leads.select("phone").unionByName(contacts.select("phone"))
-              .where(F.col("phone").isNotNull()))
     per_sender = opt_outs.groupBy("sender", "normalized").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"))
-    raw_hit = phones.select(F.col("phone").alias("sender"))
-    norm_hit = phones.select(F.col("phone").alias("normalized"))
+    # Only stored phones that equal some sender text matter: cut both tables to
+    # those (the candidate set is small and can be broadcast) before the anti-joins.
+    candidates = opt_out_keys(opt_outs).select("phone")
+    stored = (leads.select("phone").unionByName(contacts.select("phone"))
+              .join(candidates, "phone", "left_semi").distinct())
+    raw_hit = stored.select(F.col("phone").alias("sender"))
+    norm_hit = stored.select(F.col("phone").alias("normalized"))
     return (per_sender.join(raw_hit, "sender", "left_anti")
             .join(norm_hit, "normalized", "left_anti")
             .select("sender", "normalized", "messages", "first_received_at", "last_received_at"))

@@ -71,7 +71,7 @@ def page_leads(leads: DataFrame, segment: str | None = None, status: str | None
                page: int | str | None = 1, per_page: int = 25) -> DataFrame:
     """One sorted page of filtered leads, with the exact filtered total on every row."""
     try:
-        page_no = int(page)  # type: ignore[arg-type]
+        page_no = int(str(page))
     except (TypeError, ValueError):
         page_no = 1
     page_no = max(page_no, 1)

@@ -189,11 +189,23 @@ def conform_lead_changes(changes: DataFrame, as_of: str | datetime) -> DataFrame
     return changes.where(F.col("op") == "upsert").select("_seq", *out)
 
 
+def _named_leads(leads: DataFrame, requests: DataFrame) -> DataFrame:
+    """(lead_id, segment, __known) for the leads a request batch names.
+
+    The table is first cut to the ids the batch mentions (a semi-join whose
+    small side Spark can broadcast), so a batch check never shuffles the whole
+    leads table.
+    """
+    named = requests.where(F.col("lead_id").isNotNull()).select(F.col("lead_id").alias("id")).distinct()
+    return (leads.select("id", "segment").join(named, "id", "left_semi")
+            .select(F.col("id").alias("lead_id"), "segment", F.lit(True).alias("__known")))
+
+
 def validate_lead_changes(changes: DataFrame, leads: DataFrame) -> DataFrame:
     """(_seq, reject_reason): the first rule each request breaks, against the pre-batch leads."""
     op = F.col("op")
     targeted = op.isin("patch", "delete")
-    known = leads.select(F.col("id").alias("lead_id"), "segment", F.lit(True).alias("__known"))
+    known = _named_leads(leads, changes)
     phone_req = (changes.where((op == "patch") & in_set(F.col("_set"), "phone") & F.col("phone").isNotNull())
                  .select("segment", "phone").distinct())
     holders = (leads.where(F.col("phone").isNotNull()).select("segment", "phone", "id")
@@ -226,7 +238,9 @@ def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: in
     is the in-order result, reached in at most (chain length + 1) passes.
     """
     p = patches.select("_seq", F.col("lead_id").alias("lead"), "segment", F.col("phone").alias("new"))
-    original = leads.select(F.col("id").alias("lead"), "segment", F.col("phone").alias("orig"))
+    named = p.select(F.col("lead").alias("id")).distinct()
+    original = (leads.select("id", "segment", "phone").join(named, "id", "left_semi")
+                .select(F.col("id").alias("lead"), "segment", F.col("phone").alias("orig")))
     p = p.join(original, ["lead", "segment"], "left").transform(checkpointed)
     wanted = p.where(F.col("new").isNotNull()).select("segment", F.col("new").alias("phone")).distinct()
     base = (leads.where(F.col("phone").isNotNull()).select("segment", "phone")
@@ -282,7 +296,7 @@ def patch_leads(leads: DataFrame, changes: DataFrame, as_of: str | datetime
     """
     now = ts_lit(as_of)
     patches = changes.where(F.col("op") == "patch")
-    known = leads.select(F.col("id").alias("lead_id"), "segment", F.lit(True).alias("__known"))
+    known = _named_leads(leads, patches)
     p = patches.join(known, ["lead_id", "segment"], "left")
     seg_reason = segment_rejects(p)
     static = (F.when(seg_reason == "bad_segment", F.lit("bad_segment"))
@@ -321,7 +335,8 @@ def patch_by_id(df: DataFrame, changes: DataFrame, as_of: str | datetime,
     """
     cols = [c for c in (allowed or df.columns) if c != "id" and c in changes.columns]
     keep = F.array(*[F.lit(c) for c in cols])
-    known = df.select(F.col("id"), F.lit(True).alias("__known"))
+    named = changes.where(F.col("id").isNotNull()).select("id").distinct()
+    known = df.select("id").join(named, "id", "left_semi").select("id", F.lit(True).alias("__known"))
     ch = (changes.select("id", "_seq", F.array_intersect(F.col("_set"), keep).alias("_set"), *cols)
           .join(known, "id", "left"))
     rejects = ch.where(F.col("__known").isNull()).select("_seq", "id", F.lit("unknown_id").alias("reject_reason"))
@@ -354,7 +369,9 @@ def patch_bookings(bookings: DataFrame, changes: DataFrame, as_of: str | datetim
     """
     now = ts_lit(as_of)
     allowed = F.array(*[F.lit(c) for c in BOOKING_PATCH_COLUMNS])
-    ids = bookings.select(F.col("id").alias("booking_id"), F.lit(True).alias("__known"))
+    named = changes.where(F.col("booking_id").isNotNull()).select(F.col("booking_id").alias("id")).distinct()
+    ids = (bookings.select("id").join(named, "id", "left_semi")
+           .select(F.col("id").alias("booking_id"), F.lit(True).alias("__known")))
     first_delete = (changes.where(F.col("op") == "delete").groupBy("booking_id")
                     .agg(F.min("_seq").alias("__deleted_at")))
     patches = (changes.where(F.col("op") == "patch")

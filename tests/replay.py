@@ -1,4 +1,4 @@
-"""Row-by-row Python replays of the merge rules, the brute-force reference the
+"""Row-by-row Python replays of the merge rules: the brute-force answers the
 batch merges are compared with. They apply requests one at a time in ``_seq``
 order against an in-memory copy of the table."""
 

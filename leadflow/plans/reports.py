@@ -141,6 +141,13 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str,
         as_of)
 
 
+def dashboard_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's nested panels: status counts, top sources, recent activity and bookings."""
+    return kpis.dashboard_panels(
+        _leads(spark, tables_dir, ["id", "first_name", "last_name", "created_at", "lead_status", "source"]),
+        load_table(spark, tables_dir, "bookings"))
+
+
 def lead_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.lead_counts(_leads(spark, tables_dir, ["segment"]))
 

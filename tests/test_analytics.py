@@ -89,3 +89,38 @@ def test_propensity_ranks_every_open_lead_once(spark):
     assert sorted(r["rank"] for r in out) == list(range(1, open_leads + 1))
     by_rank = sorted(out, key=lambda r: r["rank"])
     assert all(a["close_probability"] >= b["close_probability"] for a, b in zip(by_rank, by_rank[1:]))
+
+
+def _phone_key(p):
+    if p is None:
+        return None
+    d = "".join(ch for ch in p if ch.isdigit() and ch.isascii())
+    if len(d) == 11 and d.startswith("1"):
+        d = d[1:]
+    return d if len(d) == 10 else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_campaign_conversion_equals_brute_force(spark, scale):
+    import datetime as dt
+    d = _dir(scale)
+    window = dt.timedelta(days=14)
+    first: dict = {}
+    for r in pq.read_table(f"{d}/blast_log.parquet").to_pylist():
+        pk, t = _phone_key(r["to_number"]), r["sent_at"] or r["created_at"]
+        if r["status"] in ("sent", "delivered") and pk and t is not None:
+            key = (r["blast_id"], pk)
+            first[key] = min(first.get(key, t), t)
+    booked: dict = {}
+    for r in pq.read_table(f"{d}/bookings.parquet", columns=["phone", "created_at"]).to_pylist():
+        pk = _phone_key(r["phone"])
+        if pk and r["created_at"] is not None:
+            booked.setdefault(pk, []).append(r["created_at"])
+    want: dict = {}
+    for (blast, pk), t in first.items():
+        hit = any(t <= u <= t + window for u in booked.get(pk, []))
+        reached, conv = want.get(blast, (0, 0))
+        want[blast] = (reached + 1, conv + int(hit))
+    got = {r["blast_id"]: (r["reached"], r["converted"])
+           for r in campaign_jobs.campaign_conversion(spark, d).collect()}
+    assert got == want

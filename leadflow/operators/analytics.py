@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions.expressions import or_default, utc_date, week_start
 from leadflow.functions.ordering import global_row_number
 
 
@@ -138,3 +139,17 @@ def lead_close_propensity(leads: DataFrame, interactions: DataFrame, bookings: D
                       vector_to_array("probability")[1].alias("close_probability")))
     ranked = global_row_number(scored, [F.col("close_probability").desc(), F.col("lead_id").asc()], "rank")
     return ranked.select("rank", "lead_id", "segment", "lead_status", "close_probability")
+
+
+def intent_trend(interactions: DataFrame) -> DataFrame:
+    """Calls per UTC Monday-based week, segment and detected intent (blank as 'unknown').
+
+    With how many asked to book and that share, rounded to 4 places.
+    """
+    calls = interactions.where(F.col("created_at").isNotNull())
+    g = (calls.groupBy(week_start(utc_date(F.col("created_at"))).alias("week_start"), "segment",
+                       or_default(F.trim(F.col("intent_detected")), "unknown").alias("intent"))
+         .agg(F.count(F.lit(1)).alias("calls"),
+              F.count_if(F.coalesce(F.col("booking_requested"), F.lit(False))).alias("booking_requests")))
+    return g.withColumn("booking_share",
+                        F.round(F.col("booking_requests").cast("double") / F.col("calls").cast("double"), 4))

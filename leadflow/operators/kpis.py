@@ -20,6 +20,7 @@ from leadflow.functions.expressions import (
     utc_week_start_instant, week_start,
 )
 from leadflow.functions.ordering import combine_rows
+from leadflow.operators import listings
 
 FUNNEL_BOOKED = ["Booked", "Showed", "Closed"]
 HOT_STATUSES = ["New", "Contacted"]
@@ -213,8 +214,6 @@ def dashboard_panels(leads: DataFrame, bookings: DataFrame) -> DataFrame:
     (ten newest sign-ups and bookings) and ``recent_bookings`` (five newest).
     Each panel is reduced to its bounded rows before it is collected.
     """
-    from leadflow.operators import listings
-
     statuses = status_counts(leads).agg(
         F.map_from_entries(F.collect_list(F.struct("status", "leads"))).alias("status_counts"))
     sources = top_sources(leads, 5).agg(
@@ -238,3 +237,20 @@ def dashboard_with_panels(leads: DataFrame, bookings: DataFrame, deals: DataFram
     """The dashboard's scalars and its nested panels in one row."""
     return combine_rows(dashboard(leads, bookings, deals, purchases, as_of, credits),
                         dashboard_panels(leads, bookings))
+
+
+def stale_bookings(bookings: DataFrame, as_of: str | datetime) -> DataFrame:
+    """Bookings dated before ``as_of``'s UTC day, per segment and booking week, by outcome.
+
+    ``still_scheduled`` counts those whose status (trimmed, any case) is still
+    'scheduled': sessions that passed without being marked completed or
+    cancelled, the candidates for a no-show follow-up.
+    """
+    today = F.lit(as_instant(as_of).date())
+    status = F.lower(F.trim(F.col("status")))
+    past = bookings.where(F.col("booking_date") < today)
+    return (past.groupBy(week_start(F.col("booking_date")).alias("week_start"), "segment")
+            .agg(F.count(F.lit(1)).alias("bookings"),
+                 _count_if(status == "scheduled").alias("still_scheduled"),
+                 _count_if(status == "completed").alias("completed"),
+                 _count_if(status == "cancelled").alias("cancelled")))

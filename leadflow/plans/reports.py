@@ -126,6 +126,15 @@ FROM deals GROUP BY 1, 2
 """
 
 
+STALE_BOOKINGS_SQL = """
+SELECT CAST(date_trunc('week', booking_date) AS DATE) AS week_start, segment, count(*) AS bookings,
+       count(*) FILTER (WHERE lower(trim(status)) = 'scheduled') AS still_scheduled,
+       count(*) FILTER (WHERE lower(trim(status)) = 'completed') AS completed,
+       count(*) FILTER (WHERE lower(trim(status)) = 'cancelled') AS cancelled
+FROM bookings WHERE booking_date < DATE '2025-06-27' GROUP BY 1, 2
+"""
+
+
 def _leads(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
     return load_table(spark, tables_dir, "leads", cols)
 
@@ -196,3 +205,9 @@ def weekly_lead_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deal_value_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.deal_value_by_stage(
         load_table(spark, tables_dir, "deals", ["segment", "stage", "deal_value", "close_probability"]))
+
+
+def stale_bookings(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Past bookings per segment and week, with those never marked completed or cancelled."""
+    return kpis.stale_bookings(load_table(spark, tables_dir, "bookings", ["booking_date", "segment", "status"]),
+                               as_of)

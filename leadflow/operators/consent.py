@@ -89,3 +89,23 @@ def unmatched_opt_outs(opt_outs: DataFrame, leads: DataFrame, contacts: DataFram
     return (per_sender.join(raw_hit, "sender", "left_anti")
             .join(norm_hit, "normalized", "left_anti")
             .select("sender", "normalized", "messages", "first_received_at", "last_received_at"))
+
+
+def opt_out_audit(opt_outs: DataFrame, leads: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Every (record, opt-out message) match: which message flagged which lead or contact, and how.
+
+    ``matched_on`` is 'sender' when the stored phone equals the sender as sent,
+    else 'normalized'. One row per record and message.
+    """
+    keys = (opt_outs.select("message_id", "received_at",
+                            F.explode(F.array(F.struct(F.col("sender").alias("phone"), F.lit("sender").alias("how")),
+                                              F.struct(F.col("normalized").alias("phone"),
+                                                       F.lit("normalized").alias("how")))).alias("k"))
+            .select("message_id", "received_at", "k.phone", "k.how"))
+    records = (leads.select(F.lit("leads").alias("tbl"), "id", "phone")
+               .unionByName(contacts.select(F.lit("contacts").alias("tbl"), "id", "phone")))
+    hits = records.join(keys, "phone")
+    return (hits.groupBy("tbl", "id", "message_id", "received_at")
+            .agg(F.min(F.when(F.col("how") == "sender", 0).otherwise(1)).alias("__how"))
+            .select("tbl", "id", "message_id", "received_at",
+                    F.when(F.col("__how") == 0, "sender").otherwise("normalized").alias("matched_on")))

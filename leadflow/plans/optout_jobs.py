@@ -45,6 +45,15 @@ GROUP BY sender, normalized
 """
 
 
+OPT_OUT_AUDIT_SQL = _OPT_OUTS_CTE + """,
+r AS (SELECT 'leads' AS tbl, id, phone FROM leads UNION ALL SELECT 'contacts', id, phone FROM contacts)
+SELECT r.tbl, r.id, o.message_id, o.received_at,
+       CASE WHEN bool_or(r.phone = o.sender) THEN 'sender' ELSE 'normalized' END AS matched_on
+FROM r JOIN o ON r.phone = o.sender OR r.phone = o.normalized
+GROUP BY r.tbl, r.id, o.message_id, o.received_at
+"""
+
+
 def opt_outs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consent.detect_opt_outs(load_table(spark, tables_dir, "inbound_sms"))
 
@@ -71,6 +80,13 @@ def unmatched_opt_outs(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       load_table(spark, tables_dir, "contacts", ["phone"]))
 
 
+def opt_out_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which opt-out message flagged which lead or contact, and whether by raw or normalised sender."""
+    return consent.opt_out_audit(opt_outs(spark, tables_dir),
+                                 load_table(spark, tables_dir, "leads", ["id", "phone"]),
+                                 load_table(spark, tables_dir, "contacts", ["id", "phone"]))
+
+
 def process_opt_outs_tables(inbound: DataFrame, leads: DataFrame, contacts: DataFrame,
                             out_dir: str) -> DataFrame:
     """The whole opt-out job on given frames.

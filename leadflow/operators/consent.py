@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.expressions import OPT_OUT_KEYWORDS, normalise_sender, strip_unicode_blanks
 
-OPT_OUT_COLUMNS = ["message_id", "received_at", "sender", "normalized", "body"]
-
-
 def detect_opt_outs(inbound: DataFrame) -> DataFrame:
     """Messages whose whole trimmed, upper-cased body is an opt-out keyword.
 

@@ -308,3 +308,20 @@ def test_dashboard_panels_are_one_row(spark):
 def test_settings_map_is_never_null(spark):
     empty = spark.createDataFrame([], SCHEMAS["settings"])
     assert merges.settings_map(empty).collect()[0]["settings"] == {}
+
+
+def test_dashboard_with_panels_and_json_export(spark, tmp_path):
+    import json
+
+    from leadflow.sources.tables import export_json
+
+    leads = make(spark, "leads", [lead(1, source="Web", first_name="Ada", last_name=None)])
+    bookings = make(spark, "bookings", [{"id": "B1", "created_at": t(2025, 6, 5), "full_name": "Bo Li"}])
+    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in ("deals", "purchases")}
+    row = kpis.dashboard_with_panels(leads, bookings, empty["deals"], empty["purchases"],
+                                     "2025-06-27 12:00:00").collect()
+    assert len(row) == 1 and row[0]["total_leads"] == 1 and row[0]["status_counts"] == {"New": 1}
+    out = export_json(leads, str(tmp_path / "leads_json"))
+    obj = json.loads(out.first()["json"])
+    assert obj["last_name"] is None and obj["created_at"] == "2025-06-01T00:00:00.000000Z"
+    assert spark.read.text(str(tmp_path / "leads_json")).count() == 1

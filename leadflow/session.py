@@ -2,7 +2,11 @@
 
 Adaptive execution re-plans joins at run time: a side that turns out small is
 broadcast (a size checked on real statistics, with sort-merge as the fallback)
-and a skewed key's partitions are split. Time arithmetic uses UTC.
+and a skewed key's partitions are split. Shuffle partitions are coalesced
+towards the advisory size, so ``spark.sql.shuffle.partitions`` only needs to
+be an upper bound: about the largest shuffle's bytes divided by the advisory
+size (for example 100 TB of shuffle at 256 MB is about 400,000). Scans split
+files into 256 MB tasks. Time arithmetic uses UTC.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

@@ -11,18 +11,44 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from leadflow.sources.schemas import SCHEMAS
 
 
-def table_path(tables_dir: str, table: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{table}.parquet"
+FORMATS = ("parquet", "json", "csv")
+# Text formats keep full microsecond UTC timestamps and ISO dates.
+TEXT_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                "dateFormat": "yyyy-MM-dd"}
+
+
+def table_path(tables_dir: str, table: str, fmt: str = "parquet") -> str:
+    return f"{tables_dir.rstrip('/')}/{table}.{fmt}"
 
 
 def load_table(spark: SparkSession, tables_dir: str, table: str,
-               columns: list[str] | None = None) -> DataFrame:
-    """Scan one table with its declared schema, optionally pruned to ``columns``."""
-    df = spark.read.schema(SCHEMAS[table]).parquet(table_path(tables_dir, table))
+               columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
+    """Scan one table with its declared schema, optionally pruned to ``columns``.
+
+    ``fmt`` is 'parquet' (the default), 'json' (JSON lines) or 'csv' (with a
+    header; only for tables without array columns). The schema is never
+    inferred, so every format yields the same types.
+    """
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown table format {fmt!r}; expected one of {FORMATS}")
+    schema = SCHEMAS[table]
+    reader = spark.read.schema(schema)
+    if fmt != "parquet":
+        reader = reader.options(**TEXT_OPTIONS)
+    path = table_path(tables_dir, table, fmt)
+    if fmt == "parquet":
+        df = reader.parquet(path)
+    elif fmt == "json":
+        df = reader.option("mode", "PERMISSIVE").json(path)
+    else:
+        if any(isinstance(f.dataType, ArrayType) for f in schema.fields):
+            raise ValueError(f"{table} has array columns, which CSV cannot hold; use parquet or json")
+        df = reader.option("header", "true").csv(path)
     return df.select(*columns) if columns else df
 
 
@@ -61,19 +87,28 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as Parquet and return a scan of what was written.
+                mode: str = "errorifexists", fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` (Parquet by default, or JSON lines or CSV) and return a scan of what was written.
 
     Reading back the written table cuts the lineage, so later stages never
     recompute the job and a lost executor only costs the tasks of one stage.
     """
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown table format {fmt!r}; expected one of {FORMATS}")
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else (
-        spark.read.parquet(path).select(*df.columns))
+    reader = df.sparkSession.read.schema(df.schema)
+    if fmt != "parquet":
+        writer, reader = writer.options(**TEXT_OPTIONS), reader.options(**TEXT_OPTIONS)
+    if fmt == "parquet":
+        writer.parquet(path)
+        return reader.parquet(path).select(*df.columns)
+    if fmt == "json":
+        writer.option("ignoreNullFields", "false").json(path)
+        return reader.json(path).select(*df.columns)
+    writer.option("header", "true").csv(path)
+    return reader.option("header", "true").csv(path).select(*df.columns)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -90,8 +125,7 @@ def export_json(df: DataFrame, path: str | None = None) -> DataFrame:
 
     With ``path`` the objects are also written there as JSON lines.
     """
-    opts = {"ignoreNullFields": "false", "timeZone": "UTC",
-            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"}
+    opts = {"ignoreNullFields": "false", **TEXT_OPTIONS}
     out = df.select(F.to_json(F.struct(*df.columns), opts).alias("json"))
     if path:
         out.write.text(path)

@@ -325,3 +325,21 @@ def test_dashboard_with_panels_and_json_export(spark, tmp_path):
     obj = json.loads(out.first()["json"])
     assert obj["last_name"] is None and obj["created_at"] == "2025-06-01T00:00:00.000000Z"
     assert spark.read.text(str(tmp_path / "leads_json")).count() == 1
+
+
+def test_tables_round_trip_through_json_and_csv(spark, tmp_path):
+    import os
+
+    from leadflow.sources.tables import load_table, write_table
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    leads = load_table(spark, src, "leads")
+    write_table(leads, str(tmp_path / "leads.json"), fmt="json")
+    back = load_table(spark, str(tmp_path), "leads", fmt="json")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, leads.collect()))
+
+    deals = load_table(spark, src, "deals")
+    write_table(deals, str(tmp_path / "deals.csv"), fmt="csv")
+    again = load_table(spark, str(tmp_path), "deals", ["id", "deal_value", "created_at"], fmt="csv")
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, deals.select("id", "deal_value",
+                                                                               "created_at").collect()))

@@ -91,3 +91,51 @@ def combine_rows(*frames: DataFrame) -> DataFrame:
         stacked = stacked.unionByName(f, allowMissingColumns=True)
     cols = [c for f in frames for c in f.columns]
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
+def _bucketed(df: DataFrame, order_col: str, bucket_size: int) -> DataFrame:
+    return df.withColumn("__bucket", F.floor(F.col(order_col) / F.lit(bucket_size)))
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                bucket_size: int = 1 << 16) -> DataFrame:
+    """Per key, the sum of ``value`` over rows up to and including this one in ``order``.
+
+    The first ``order`` column must be numeric; rows are cut into buckets of
+    ``bucket_size`` of it, so a key with a huge number of rows is spread over
+    many tasks. Each bucket sums locally; a window over the per-bucket totals
+    (one row per key and bucket) gives each bucket its starting offset.
+    """
+    b = _bucketed(df, order[0], bucket_size)
+    local = b.withColumn("__local", F.sum(value).over(
+        Window.partitionBy(*keys, "__bucket").orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = b.groupBy(*keys, "__bucket").agg(F.sum(value).alias("__total"))
+    offsets = totals.select(*keys, "__bucket", F.coalesce(F.sum("__total").over(
+        Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("__offset"))
+    return (local.join(offsets, [*keys, "__bucket"])
+            .withColumn(out, F.col("__offset") + F.col("__local"))
+            .drop("__bucket", "__local", "__offset"))
+
+
+def last_before(df: DataFrame, keys: list[str], order_col: str, value: Column, out: str,
+                bucket_size: int = 1 << 16) -> DataFrame:
+    """Per key, the last non-NULL ``value`` among rows strictly before this one by ``order_col``.
+
+    Bucketed like ``running_sum``: the last value inside the row's own bucket,
+    else the last value of the nearest earlier bucket that has one.
+    """
+    b = _bucketed(df.withColumn("__v", value), order_col, bucket_size)
+    local = b.withColumn("__in", F.last("__v", ignorenulls=True).over(
+        Window.partitionBy(*keys, "__bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)))
+    # One row per key and bucket: the bucket's last value, then the last one
+    # carried from earlier buckets by a window over these few rows.
+    ends = b.groupBy(*keys, "__bucket").agg(
+        F.max_by("__v", F.when(F.col("__v").isNotNull(), F.col(order_col))).alias("__end"))
+    carry = ends.select(*keys, "__bucket", F.last("__end", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__carry"))
+    return (local.join(carry, [*keys, "__bucket"], "left")
+            .withColumn(out, F.coalesce(F.col("__in"), F.col("__carry")))
+            .drop("__v", "__bucket", "__in", "__carry"))

@@ -21,9 +21,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.functions.ordering import last_before, running_sum
 from leadflow.sources.tables import checkpointed
 from leadflow.functions.expressions import SEGMENTS, in_set, stable_id, ts_lit
 from leadflow.sources.schemas import LEADS, columns
@@ -226,7 +227,8 @@ def validate_lead_changes(changes: DataFrame, leads: DataFrame) -> DataFrame:
     return j.select("_seq", reason.alias("reject_reason"))
 
 
-def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: int | None = None,
+                            bucket_size: int = 1 << 16) -> DataFrame:
     """(_seq, accepted) for patches that set a phone, replaying the 'phone taken' rule in order.
 
     A patch setting a non-NULL phone is refused when another lead of the
@@ -236,6 +238,8 @@ def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: in
     pre-batch count for the phone plus a running sum of +1/-1 moves by earlier
     accepted patches. A patch depends only on earlier ones, so the fixed point
     is the in-order result, reached in at most (chain length + 1) passes.
+    Running values are computed per arrival-order bucket of ``bucket_size``,
+    so a phone or a lead with a huge number of patches is spread over tasks.
     """
     p = patches.select("_seq", F.col("lead_id").alias("lead"), "segment", F.col("phone").alias("new"))
     named = p.select(F.col("lead").alias("id")).distinct()
@@ -254,11 +258,9 @@ def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: in
     while True:
         rounds += 1
         s = p.join(flags, "_seq")
-        prev_w = (Window.partitionBy("lead").orderBy("_seq")
-                  .rowsBetween(Window.unboundedPreceding, -1))
         # Before: the phone the lead holds just before this patch.
-        s = s.withColumn("__last", F.last(F.when(F.col("accepted"), F.struct(F.col("new").alias("v"))),
-                                          ignorenulls=True).over(prev_w))
+        s = last_before(s, ["lead"], "_seq",
+                        F.when(F.col("accepted"), F.struct(F.col("new").alias("v"))), "__last", bucket_size)
         s = s.withColumn("before", F.when(F.col("__last").isNotNull(), F.col("__last")["v"])
                          .otherwise(F.col("orig")))
         moves = s.where(F.col("accepted") & ~F.col("before").eqNullSafe(F.col("new")))
@@ -270,9 +272,8 @@ def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: in
                                        F.lit(1).alias("delta"))))
         asks = s.where(F.col("new").isNotNull()).select(
             "segment", F.col("new").alias("phone"), "_seq", F.lit(0).alias("kind"), F.lit(0).alias("delta"))
-        run_w = (Window.partitionBy("segment", "phone").orderBy("_seq", "kind")
-                 .rowsBetween(Window.unboundedPreceding, 0))
-        counted = (events.unionByName(asks).withColumn("__moved", F.sum("delta").over(run_w))
+        counted = (running_sum(events.unionByName(asks), ["segment", "phone"], ["_seq", "kind"], "delta",
+                               "__moved", bucket_size)
                    .where(F.col("kind") == 0).select("_seq", "__moved"))
         judged = (s.join(counted, "_seq", "left")
                   .join(base, (F.col("segment") == F.col("__bseg")) & (F.col("new") == F.col("__bphone")), "left")
@@ -288,8 +289,8 @@ def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: in
             return flags
 
 
-def patch_leads(leads: DataFrame, changes: DataFrame, as_of: str | datetime
-                ) -> tuple[DataFrame, DataFrame]:
+def patch_leads(leads: DataFrame, changes: DataFrame, as_of: str | datetime,
+                bucket_size: int = 1 << 16) -> tuple[DataFrame, DataFrame]:
     """Apply partial lead updates by (id, segment); unknown ids are refused, never inserted.
 
     Returns ``(next_leads, rejects)`` with ``rejects`` as ``(_seq, reject_reason)``.
@@ -306,7 +307,7 @@ def patch_leads(leads: DataFrame, changes: DataFrame, as_of: str | datetime
     p = p.withColumn("__reason", static)
     valid = p.where(F.col("__reason").isNull())
     phone_moves = valid.where(in_set(F.col("_set"), "phone"))
-    acceptance = _phone_patch_acceptance(phone_moves, leads)
+    acceptance = _phone_patch_acceptance(phone_moves, leads, bucket_size=bucket_size)
     judged = (valid.join(acceptance, "_seq", "left")
               .withColumn("__reason", F.when(F.col("accepted") == F.lit(False), F.lit("phone_taken"))))
     rejects = (p.where(F.col("__reason").isNotNull()).select("_seq", F.col("__reason").alias("reject_reason"))

@@ -52,6 +52,16 @@ def test_patch_leads_equals_replay(spark, scale):
     assert {r["_seq"]: r["reject_reason"] for r in rejects.collect()} == want_rejects
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_patch_leads_with_small_buckets_equals_replay(spark, scale):
+    d = _dir(scale)
+    nxt, rejects = merges.patch_leads(load_table(spark, d, "leads"), load_table(spark, d, "lead_changes"), AS_OF,
+                                      bucket_size=37)
+    want, want_rejects = replay.patch_leads(replay.rows(d, "leads"), replay.rows(d, "lead_changes"))
+    assert _spark_bag(nxt) == _bag(want, nxt.columns)
+    assert {r["_seq"]: r["reject_reason"] for r in rejects.collect()} == want_rejects
+
+
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("with_deletes", [False, True])
 def test_booking_edits_equal_replay(spark, scale, with_deletes):

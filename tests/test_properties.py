@@ -82,6 +82,18 @@ def test_patches_equal_replay(spark, rows, reqs):
     assert {r["_seq"]: r["reject_reason"] for r in rejects.collect()} == want_rejects
 
 
+@SETTINGS
+@given(lead_rows, requests, st.integers(1, 4))
+def test_patches_in_small_order_buckets_equal_replay(spark, rows, reqs, bucket):
+    """Tiny arrival-order buckets make running values cross bucket borders."""
+    leads, changes = _leads(rows), _changes(reqs)
+    got, rejects = merges.patch_leads(_frame(spark, "leads", leads), _frame(spark, "lead_changes", changes),
+                                      AS_OF, bucket_size=bucket)
+    want, want_rejects = replay.patch_leads(leads, changes)
+    assert _bag([r.asDict() for r in got.collect()], got.columns) == _bag(want, got.columns)
+    assert {r["_seq"]: r["reject_reason"] for r in rejects.collect()} == want_rejects
+
+
 @SETTINGS
 @given(lead_rows, requests, st.integers(1, 9))
 def test_splitting_a_batch_changes_nothing(spark, rows, reqs, cut):

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.ordering import last_before, running_sum
@@ -574,3 +574,173 @@ def ingest_purchases(purchases: DataFrame, intake: DataFrame, as_of: str | datet
          F.col(c) if c in have else defaults.get(c, F.lit(None))).cast(purchases.schema[c].dataType).alias(c)
         for c in purchases.columns])
     return outcomes, rows
+
+
+def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datetime,
+                        bucket_size: int = 1 << 16) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Upserts, patches and deletes applied together, exactly as if one at a time in ``_seq`` order.
+
+    Requests interact through who holds which (segment, phone) at each moment:
+    an upsert updates the smallest-id current holder of its phone (else
+    inserts), a patch may not take a phone another lead holds, a delete ends
+    a lead's holding and later patches of it are refused as unknown. Patches
+    and deletes name leads of the starting table.
+
+    The unknowns (which phone patches are accepted, which upserts insert) are
+    found as a fixed point: from a guess, build every lead's holding
+    intervals, recompute each decision from the intervals before its moment,
+    and repeat until nothing changes. Each decision depends only on earlier
+    ones, so the fixed point is the in-order result. Holder counts for the
+    phone check are bucketed running sums; an upsert's target is the
+    smallest id among the intervals of its phone that cover its moment.
+
+    Returns ``(next_leads, inserting_changes, deleted_ids, rejects)``.
+    """
+    now = ts_lit(as_of)
+    op = F.col("op")
+    reqs = changes.where(op.isin("upsert", "patch", "delete")).withColumn("__reason", segment_rejects(changes))
+    ok_segment = F.coalesce(F.col("segment").isin(SEGMENTS), F.lit(False))
+    known = _named_leads(leads, reqs)
+
+    first_delete = (reqs.where((op == "delete") & ok_segment & F.col("lead_id").isNotNull())
+                    .join(known, ["lead_id", "segment"])
+                    .groupBy("lead_id").agg(F.min("_seq").alias("__del")))
+
+    patches = (reqs.where(op == "patch").join(known, ["lead_id", "segment"], "left")
+               .join(first_delete, "lead_id", "left"))
+    static = (F.when(F.col("__reason") == "bad_segment", F.lit("bad_segment"))
+              .when(F.col("lead_id").isNull(), F.lit("missing_id"))
+              .when(F.col("__known").isNull() | (F.col("__del") < F.col("_seq")), F.lit("unknown_id"))
+              .when(F.col("__reason") == "bad_column", F.lit("bad_column")))
+    patches = patches.withColumn("__reason", static).transform(checkpointed)
+    live = patches.where(F.col("__reason").isNull())
+
+    ups = reqs.where((op == "upsert") & F.col("__reason").isNull())
+    keyed = in_set(F.col("_set"), "phone") & F.col("phone").isNotNull() & (F.col("phone") != "")
+    ups = ups.withColumn("__key", F.when(keyed, F.col("phone"))).transform(checkpointed)
+    keyed_ups = ups.where(F.col("__key").isNotNull()).select("_seq", "segment", "__key")
+    # Upserts without a key always insert; one that names a phone ('' here) holds it.
+    solo = (ups.where(F.col("__key").isNull() & in_set(F.col("_set"), "phone") & F.col("phone").isNotNull())
+            .select("segment", "phone", stable_id("leads", F.col("_seq")).alias("lead"),
+                    F.col("_seq").alias("start"), F.lit(None).cast("long").alias("end")))
+
+    moves = live.where(in_set(F.col("_set"), "phone")).select(
+        "_seq", F.col("lead_id").alias("lead"), "segment", F.col("phone").alias("new"))
+    tracked = (moves.select("lead").unionByName(first_delete.select(F.col("lead_id").alias("lead")))
+               .distinct())
+    originals = leads.select(F.col("id").alias("lead"), "segment", F.col("phone").alias("orig"))
+    tracked_orig = originals.join(tracked, "lead", "left_semi").transform(checkpointed)
+    moves = moves.join(tracked_orig.select("lead", "orig"), "lead", "left").transform(checkpointed)
+    relevant = (keyed_ups.select("segment", F.col("__key").alias("phone"))
+                .unionByName(moves.where(F.col("new").isNotNull()).select("segment", F.col("new").alias("phone")))
+                .distinct())
+    steady = (originals.where(F.col("orig").isNotNull())
+              .join(relevant.select("segment", F.col("phone").alias("orig")), ["segment", "orig"], "left_semi")
+              .join(tracked, "lead", "left_anti")
+              .select("segment", F.col("orig").alias("phone"), "lead", F.lit(-1).cast("long").alias("start"),
+                      F.lit(None).cast("long").alias("end"))).transform(checkpointed)
+    deletes = first_delete.select(F.col("lead_id").alias("lead"), "__del")
+
+    accepted = moves.select("_seq", F.lit(True).alias("ok"))
+    inserts = keyed_ups.select("_seq", F.lit(True).alias("ins"))
+    while True:
+        # Holding intervals of tracked leads: original phone, accepted moves, deletion.
+        points = (tracked_orig.select("lead", "segment", F.lit(-1).cast("long").alias("at"),
+                                      F.col("orig").alias("value"), F.lit(False).alias("gone"))
+                  .unionByName(moves.join(accepted.where("ok"), "_seq")
+                               .select("lead", "segment", F.col("_seq").alias("at"), F.col("new").alias("value"),
+                                       F.lit(False).alias("gone")))
+                  .unionByName(deletes.join(tracked_orig.select("lead", "segment"), "lead")
+                               .select("lead", "segment", F.col("__del").alias("at"),
+                                       F.lit(None).cast("string").alias("value"), F.lit(True).alias("gone"))))
+        nxt_point = F.lead("at").over(Window.partitionBy("lead").orderBy("at"))
+        tracked_iv = (points.withColumn("end", nxt_point)
+                      .where(~F.col("gone") & F.col("value").isNotNull())
+                      .select("segment", F.col("value").alias("phone"), "lead", F.col("at").alias("start"), "end"))
+        inserted_iv = (keyed_ups.join(inserts.where("ins"), "_seq")
+                       .select("segment", F.col("__key").alias("phone"), stable_id("leads", F.col("_seq")).alias("lead"),
+                               F.col("_seq").alias("start"), F.lit(None).cast("long").alias("end")))
+        intervals = steady.unionByName(tracked_iv).unionByName(inserted_iv).unionByName(solo).transform(checkpointed)
+
+        # Upserts: the smallest current holder of the phone, else insert.
+        covering = (keyed_ups.join(intervals.withColumnRenamed("phone", "__key"), ["segment", "__key"])
+                    .where((F.col("start") < F.col("_seq")) & (F.col("end").isNull() | (F.col("end") > F.col("_seq"))))
+                    .groupBy("_seq").agg(F.min("lead").alias("target")))
+        next_inserts = keyed_ups.join(covering, "_seq", "left").select(
+            "_seq", F.col("target").isNull().alias("ins"), "target")
+
+        # Phone patches: holders of the new phone just before the patch, other than the lead itself.
+        s = last_before(moves.join(accepted, "_seq"), ["lead"], "_seq",
+                        F.when(F.col("ok"), F.struct(F.col("new").alias("v"))), "__last", bucket_size)
+        s = s.withColumn("before", F.when(F.col("__last").isNotNull(), F.col("__last")["v"]).otherwise(F.col("orig")))
+        base = (intervals.where(F.col("start") < 0).groupBy("segment", "phone")
+                .agg(F.count(F.lit(1)).alias("__base")))
+        edges = (intervals.where(F.col("start") >= 0).select("segment", "phone", F.col("start").alias("_seq"),
+                                                             F.lit(1).alias("kind"), F.lit(1).alias("delta"))
+                 .unionByName(intervals.where(F.col("end").isNotNull())
+                              .select("segment", "phone", F.col("end").alias("_seq"), F.lit(1).alias("kind"),
+                                      F.lit(-1).alias("delta"))))
+        asks = s.where(F.col("new").isNotNull()).select("segment", F.col("new").alias("phone"), "_seq",
+                                                        F.lit(0).alias("kind"), F.lit(0).alias("delta"))
+        counted = (running_sum(edges.unionByName(asks), ["segment", "phone"], ["_seq", "kind"], "delta",
+                               "__moved", bucket_size)
+                   .where(F.col("kind") == 0).select("_seq", "__moved"))
+        judged = (s.join(counted, "_seq", "left")
+                  .join(base.select(F.col("segment").alias("__bs"), F.col("phone").alias("__bp"), "__base"),
+                        (F.col("segment") == F.col("__bs")) & (F.col("new") == F.col("__bp")), "left")
+                  .select("_seq", (F.col("new").isNull()
+                                   | ((F.coalesce(F.col("__base"), F.lit(0)) + F.coalesce(F.col("__moved"), F.lit(0))
+                                       - F.col("before").eqNullSafe(F.col("new")).cast("int")) <= 0)).alias("ok")))
+
+        judged = judged.transform(checkpointed)
+        next_inserts = next_inserts.transform(checkpointed)
+        changed = (accepted.join(judged.withColumnRenamed("ok", "ok2"), "_seq")
+                   .where(F.col("ok") != F.col("ok2")).limit(1).count()
+                   + inserts.join(next_inserts.withColumnRenamed("ins", "ins2"), "_seq")
+                   .where(F.col("ins") != F.col("ins2")).limit(1).count())
+        accepted, inserts = judged, next_inserts.select("_seq", "ins")
+        if changed == 0:
+            targets = next_inserts
+            break
+
+    # Apply: every accepted request folded onto the lead it lands on.
+    taken = accepted.where(~F.col("ok")).select("_seq", F.lit("phone_taken").alias("__taken"))
+    applied_patches = (live.join(taken, "_seq", "left_anti")
+                       .select("_seq", "_set", *LEAD_CHANGE_COLUMNS, F.col("lead_id").alias("__target")))
+    landed = ups.join(targets, "_seq", "left").select(
+        "_seq", "_set", *LEAD_CHANGE_COLUMNS, "segment",
+        F.coalesce(F.col("target"), stable_id("leads", F.col("_seq"))).alias("__target"),
+        F.coalesce(F.col("ins"), F.lit(True)).alias("__inserts"))
+    applied = (applied_patches.withColumn("segment", F.lit(None).cast("string"))
+               .withColumn("__inserts", F.lit(False)).unionByName(landed))
+    folds = (applied.groupBy("__target")
+             .agg(F.min(F.when(F.col("__inserts"), F.col("_seq"))).alias("__first"),
+                  F.max_by(F.col("segment"), F.when(F.col("__inserts"), F.col("_seq"))).alias("__new_segment"),
+                  *_fold_aggs(LEAD_CHANGE_COLUMNS))).transform(checkpointed)
+
+    gone = first_delete.select(F.col("lead_id").alias("id"))
+    kept = leads.join(gone, "id", "left_anti")
+    t = kept.join(folds, kept["id"] == folds["__target"], "left")
+    hit = F.col("__target").isNotNull()
+    updated = t.select(*[
+        (_folded(c, F.col(c)) if c in LEAD_CHANGE_COLUMNS else
+         F.when(hit, now).otherwise(F.col(c)) if c == "updated_at" else F.col(c)).alias(c)
+        for c in leads.columns])
+    defaults = insert_defaults("leads", as_of)
+    fresh = folds.where(F.col("__first").isNotNull())
+    created = fresh.select(*[
+        (F.col("__target") if c == "id" else
+         F.col("__new_segment") if c == "segment" else
+         _folded(c, defaults.get(c, F.lit(None))) if c in LEAD_CHANGE_COLUMNS else
+         defaults.get(c, F.lit(None))).cast(leads.schema[c].dataType).alias(c)
+        for c in leads.columns])
+
+    inserting = (ups.join(targets.where(~F.col("ins")), "_seq", "left_anti")
+                 .select("_seq", "segment", stable_id("leads", F.col("_seq")).alias("lead_id"), "_set",
+                         *LEAD_CHANGE_COLUMNS))
+    rejects = (reqs.where((op == "upsert") & F.col("__reason").isNotNull())
+               .select("_seq", F.col("__reason").alias("reject_reason"))
+               .unionByName(patches.where(F.col("__reason").isNotNull())
+                            .select("_seq", F.col("__reason").alias("reject_reason")))
+               .unionByName(taken.select("_seq", F.col("__taken").alias("reject_reason"))))
+    return updated.unionByName(created), inserting, gone, rejects

@@ -249,11 +249,11 @@ def ingest_lead_changes(spark: SparkSession, tables_dir: str, as_of: str = REPOR
     """The whole lead intake job.
 
     Requests are validated against the pre-batch leads and refused ones are
-    quarantined. Then upserts are merged by (segment, phone) and their new
-    leads synced to contacts; patches are applied to the result in arrival
-    order; deletes remove leads, and references to them in deals,
-    interactions and contacts are cleared. Writes every next table and
-    returns a one-row summary of what each step did.
+    quarantined with their reason. Upserts, patches and deletes are then
+    applied together, with the result of applying them one at a time in
+    arrival order; the leads the upserts inserted are synced to contacts, and
+    references to deleted leads in deals, interactions and contacts are
+    cleared. Writes every next table and returns a one-row summary.
     """
     out_dir = out_dir or new_run_dir(spark, "ingest_lead_changes")
     changes = write_table(_changes(spark, tables_dir), f"{out_dir}/requests")
@@ -262,23 +262,20 @@ def ingest_lead_changes(spark: SparkSession, tables_dir: str, as_of: str = REPOR
                            f"{out_dir}/verdicts")
     write_table(verdicts.where(F.col("reject_reason").isNotNull()), f"{out_dir}/quarantine")
 
-    upserted, inserting, _ = merges.upsert_leads(leads, changes, as_of)
-    upserted = write_table(upserted, f"{out_dir}/stage_upserted")
+    final, inserting, deleted, refused = merges.apply_lead_requests(leads, changes, as_of)
+    write_table(refused, f"{out_dir}/refused_in_order")
     inserting = write_table(inserting, f"{out_dir}/inserted_leads")
-    contacts = write_table(merges.sync_contacts(load_table(spark, tables_dir, "contacts"), inserting, as_of),
-                           f"{out_dir}/stage_contacts")
-    patched, _ = merges.patch_leads(upserted, changes, as_of)
-    patched = write_table(patched, f"{out_dir}/stage_patched")
-    final, deleted = merges.delete_leads(patched, changes)
     deleted = write_table(deleted, f"{out_dir}/deleted_leads")
     final = write_table(final, f"{out_dir}/leads")
+    contacts = write_table(merges.sync_contacts(load_table(spark, tables_dir, "contacts"), inserting, as_of),
+                           f"{out_dir}/stage_contacts")
     counts = {}
     for tbl, fks, src in [("deals", ["lead_id"], load_table(spark, tables_dir, "deals")),
                           ("interactions", ["lead_id"], load_table(spark, tables_dir, "interactions")),
                           ("contacts", ["athlete_lead_id", "lifestyle_lead_id"], contacts)]:
         nxt, refs = merges.clear_references(src, fks, deleted, as_of)
         write_table(nxt, f"{out_dir}/{tbl}")
-        counts[tbl] = refs
+        counts[tbl] = write_table(refs, f"{out_dir}/cleared_{tbl}")
     summary = verdicts.agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("refused"))

@@ -201,3 +201,46 @@ def backfill_contacts(contacts: list[dict], leads: list[dict]) -> list[dict]:
         if l["phone"] is not None:
             phones.add(l["phone"])
     return out
+
+
+def apply_all(leads: list[dict], changes: list[dict]) -> list[dict]:
+    """Upserts, patches and deletes applied one at a time in ``_seq`` order."""
+    cols = list(leads[0].keys())
+    state = {r["id"]: dict(r) for r in leads}
+    for ch in sorted(changes, key=lambda c: c["_seq"]):
+        op = ch["op"]
+        if op not in ("upsert", "patch", "delete") or ch["segment"] not in SEGMENTS:
+            continue
+        if op == "delete":
+            target = state.get(ch["lead_id"]) if ch["lead_id"] is not None else None
+            if target is not None and target["segment"] == ch["segment"]:
+                del state[target["id"]]
+            continue
+        if FOREIGN[ch["segment"]] & set(ch["_set"] or []):
+            continue
+        mentioned = [c for c in LEAD_CHANGE_COLUMNS if c in (ch["_set"] or [])]
+        if op == "upsert":
+            key = ch["phone"] if "phone" in mentioned and ch["phone"] else None
+            holders = [r["id"] for r in state.values() if key and r["segment"] == ch["segment"] and r["phone"] == key]
+            if holders:
+                row = state[min(holders)]
+                row["updated_at"] = AS_OF
+            else:
+                row = lead_defaults(cols)
+                row["id"] = fresh_id("leads", ch["_seq"])
+                row["segment"] = ch["segment"]
+                state[row["id"]] = row
+            for c in mentioned:
+                row[c] = ch[c]
+            continue
+        target = state.get(ch["lead_id"]) if ch["lead_id"] is not None else None
+        if target is None or target["segment"] != ch["segment"]:
+            continue
+        if "phone" in mentioned and ch["phone"] is not None and any(
+                r["id"] != target["id"] and r["segment"] == ch["segment"] and r["phone"] == ch["phone"]
+                for r in state.values()):
+            continue
+        for c in mentioned:
+            target[c] = ch[c]
+        target["updated_at"] = AS_OF
+    return list(state.values())

@@ -73,18 +73,20 @@ def test_clear_references_writes_next_tables(spark):
     assert {r["id"] for r in cleared.where(F.col("tbl") == "deals").collect()} <= stamped
 
 
-def test_whole_lead_intake_composes_its_steps(spark):
+def test_whole_lead_intake_applies_requests_in_order(spark):
     run = tempfile.mkdtemp(prefix="leadflow-intake-")
     summary = intake.ingest_lead_changes(spark, _dir(), out_dir=f"{run}/job").first()
     leads, changes = load_table(spark, _dir(), "leads"), load_table(spark, _dir(), "lead_changes")
-    upserted, inserting, _ = merges.upsert_leads(leads, changes, AS_OF)
-    patched, _ = merges.patch_leads(upserted, changes, AS_OF)
-    final, deleted = merges.delete_leads(patched, changes)
+    final, inserting, deleted, _ = merges.apply_lead_requests(leads, changes, AS_OF)
     written = spark.read.parquet(f"{run}/job/leads")
-    assert written.count() == final.count() == summary["leads"]
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, final.collect()))
+    assert summary["leads"] == final.count()
     assert summary["inserted"] == inserting.count() and summary["deleted"] == deleted.count()
     assert summary["requests"] == changes.count()
     assert spark.read.parquet(f"{run}/job/quarantine").count() == summary["refused"]
+    contacts = spark.read.parquet(f"{run}/job/contacts")
+    gone = [r["id"] for r in deleted.collect()]
+    assert contacts.where(F.col("athlete_lead_id").isin(gone) | F.col("lifestyle_lead_id").isin(gone)).count() == 0
 
 
 def test_process_opt_outs_writes_tables_and_log(spark):

@@ -89,3 +89,12 @@ def test_backfill_contacts_equals_replay(spark, scale):
     assert _spark_bag(nxt, drop=("id",)) == _bag(want, nxt.columns, drop=("id",))
     # New contacts get distinct fresh ids.
     assert nxt.select("id").distinct().count() == nxt.count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_all_lead_requests_in_order_equal_replay(spark, scale):
+    d = _dir(scale)
+    nxt, inserting, deleted, rejects = merges.apply_lead_requests(
+        load_table(spark, d, "leads"), load_table(spark, d, "lead_changes"), AS_OF, bucket_size=53)
+    want = replay.apply_all(replay.rows(d, "leads"), replay.rows(d, "lead_changes"))
+    assert _spark_bag(nxt) == _bag(want, nxt.columns)

@@ -104,3 +104,13 @@ def test_splitting_a_batch_changes_nothing(spark, rows, reqs, cut):
     second, _ = merges.patch_leads(first, _frame(spark, "lead_changes", changes[cut:] or changes[:0]), AS_OF)
     cols = whole.columns
     assert _bag([r.asDict() for r in second.collect()], cols) == _bag([r.asDict() for r in whole.collect()], cols)
+
+
+@SETTINGS
+@given(lead_rows, requests, st.integers(1, 5))
+def test_mixed_requests_in_order_equal_replay(spark, rows, reqs, bucket):
+    leads, changes = _leads(rows), _changes(reqs)
+    got, _, _, _ = merges.apply_lead_requests(_frame(spark, "leads", leads), _frame(spark, "lead_changes", changes),
+                                              AS_OF, bucket_size=bucket)
+    want = replay.apply_all(leads, changes)
+    assert _bag([r.asDict() for r in got.collect()], got.columns) == _bag(want, got.columns)

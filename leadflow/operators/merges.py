@@ -660,7 +660,8 @@ def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datet
         inserted_iv = (keyed_ups.join(inserts.where("ins"), "_seq")
                        .select("segment", F.col("__key").alias("phone"), stable_id("leads", F.col("_seq")).alias("lead"),
                                F.col("_seq").alias("start"), F.lit(None).cast("long").alias("end")))
-        intervals = steady.unionByName(tracked_iv).unionByName(inserted_iv).unionByName(solo).transform(checkpointed)
+        # Used twice this round only; the round's inputs are checkpointed, so a cache is enough.
+        intervals = steady.unionByName(tracked_iv).unionByName(inserted_iv).unionByName(solo).persist()
 
         # Upserts: the smallest current holder of the phone, else insert.
         covering = (keyed_ups.join(intervals.withColumnRenamed("phone", "__key"), ["segment", "__key"])
@@ -694,10 +695,12 @@ def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datet
 
         judged = judged.transform(checkpointed)
         next_inserts = next_inserts.transform(checkpointed)
-        changed = (accepted.join(judged.withColumnRenamed("ok", "ok2"), "_seq")
-                   .where(F.col("ok") != F.col("ok2")).limit(1).count()
-                   + inserts.join(next_inserts.withColumnRenamed("ins", "ins2"), "_seq")
-                   .where(F.col("ins") != F.col("ins2")).limit(1).count())
+        intervals.unpersist()
+        flips = (accepted.join(judged.withColumnRenamed("ok", "ok2"), "_seq")
+                 .where(F.col("ok") != F.col("ok2")).select("_seq")
+                 .unionByName(inserts.join(next_inserts.withColumnRenamed("ins", "ins2"), "_seq")
+                              .where(F.col("ins") != F.col("ins2")).select("_seq")))
+        changed = flips.limit(1).count()
         accepted, inserts = judged, next_inserts.select("_seq", "ins")
         if changed == 0:
             targets = next_inserts

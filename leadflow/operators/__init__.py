@@ -1,0 +1 @@
+"""DataFrame operators: each takes and returns DataFrames, so they compose with ``df.transform``."""

@@ -94,7 +94,9 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int | None
     """
     ids = (nodes.select("node").distinct()
            .withColumn("nid", F.monotonically_increasing_id()).transform(checkpointed))
-    links = edges.join(ids, "node").select("nid", "key").transform(checkpointed)
+    # A key held by one node links nothing; only shared keys take part in the rounds.
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("key")
+    links = edges.join(shared, "key", "left_semi").join(ids, "node").select("nid", "key").transform(checkpointed)
     labels = ids.select("nid", F.col("nid").alias("label"))
     rounds = 0
     while True:

@@ -97,7 +97,9 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int | None
     # A key held by one node links nothing; only shared keys take part in the rounds.
     shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("key")
     links = edges.join(shared, "key", "left_semi").join(ids, "node").select("nid", "key").transform(checkpointed)
-    labels = ids.select("nid", F.col("nid").alias("label"))
+    # Nodes without a shared key are groups of one and sit out the rounds.
+    active = links.select("nid").distinct()
+    labels = ids.join(active, "nid", "left_semi").select("nid", F.col("nid").alias("label"))
     rounds = 0
     while True:
         rounds += 1
@@ -112,7 +114,8 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int | None
         labels = nxt.drop("moved")
         if moved == 0 or (max_rounds is not None and rounds >= max_rounds):
             break
-    named = labels.join(ids, "nid").select("node", F.col("label").alias("group"))
+    alone = ids.join(active, "nid", "left_anti").select("nid", F.col("nid").alias("label"))
+    named = labels.unionByName(alone).join(ids, "nid").select("node", F.col("label").alias("group"))
     firsts = named.groupBy("group").agg(F.min("node").alias("group_min"), F.count(F.lit(1)).alias("group_size"))
     return named.join(firsts, "group")
 

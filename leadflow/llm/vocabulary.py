@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -41,25 +42,47 @@ def special_tokens(spec: str) -> dict[str, int]:
     return {t["content"]: t["id"] for t in json.loads(spec)["added_tokens"]}
 
 
+@lru_cache(maxsize=2)
+def _as_piece(spec: str):
+    """What makes a word of ASCII letters the one piece that the merges get, or None if there is no such rule."""
+    t = load(spec)
+    word = t.normalizer.normalize_str("aZ") if t.normalizer else "aZ"
+    if [p for p, _ in t.pre_tokenizer.pre_tokenize_str(word)] != [word]:
+        return None
+    return {"az": str.lower, "aZ": str}.get(word)
+
+
 def encode_apart(spec: str, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each string as a text of its own: all ids in one array, and how many each string has.
 
-    Strings are joined by a special token, which the tokenizer cuts out first, as a
-    call for a few hundred strings costs far less than one for each.
+    Words of ASCII letters go straight to the tokenizer's merges. Other strings are joined by a special token,
+    which the tokenizer cuts out first. Both cost far less than a call for each string.
     """
+    piece = _as_piece(spec)
+    letters = [piece is not None and s.isascii() and s.isalpha() for s in strings]
+    merge = load(spec).model.tokenize
+    words = [[t.id for t in merge(piece(s))] for s, is_word in zip(strings, letters) if is_word]
+    others = iter(_encode_joined(spec, [s for s, is_word in zip(strings, letters) if not is_word]))
+    words = iter(words)
+    ids = [next(words if is_word else others) for is_word in letters]
+    counts = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
+
+
+def _encode_joined(spec: str, strings: list[str]) -> list[list[int]]:
     special = special_tokens(spec)
-    plain = [s for s in strings if not any(t in s for t in special)]
-    if not special or len(plain) < len(strings) or not strings:
-        found = load(spec).encode_batch_fast(strings, add_special_tokens=False)
-        return (np.fromiter((i for e in found for i in e.ids), np.int32),
-                np.fromiter((len(e) for e in found), np.int64, len(found)))
+    if not strings or not special or any(t in "\0".join(strings) for t in special):
+        return [e.ids for e in load(spec).encode_batch_fast(strings, add_special_tokens=False)]
     cut, cut_id = next(iter(special.items()))
     # The trailing cut gives every string, the last of a call too, its own end.
     calls = [cut.join(strings[i:i + JOINED]) + cut for i in range(0, len(strings), JOINED)]
-    ids = np.concatenate([np.array(e.ids, np.int32)
-                          for e in load(spec).encode_batch_fast(calls, add_special_tokens=False)])
-    ends = np.flatnonzero(ids == cut_id)
-    return ids[ids != cut_id], np.diff(ends, prepend=-1) - 1
+    ids = [i for e in load(spec).encode_batch_fast(calls, add_special_tokens=False) for i in e.ids]
+    out, start = [], 0
+    for _ in strings:
+        stop = ids.index(cut_id, start)
+        out.append(ids[start:stop])
+        start = stop + 1
+    return out
 
 
 class Memory:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # White space removed from both ends of an inbound SMS body: Unicode space
-# separators, line and paragraph separators, ASCII controls \t \n \v \f \r and
-# the byte-order mark.
-UNICODE_BLANKS = r"[\p{Zs}\p{Zl}\p{Zp}\t\n\x{0B}\f\r\x{FEFF}]"
+# separators, line and paragraph separators, ASCII controls \t \n \v \f \r,
+# the next-line control and the byte-order mark.
+UNICODE_BLANKS = r"[\p{Zs}\p{Zl}\p{Zp}\t\n\x{0B}\f\r\x{85}\x{FEFF}]"
 
 # Bodies that, once trimmed and upper-cased, opt the sender out of SMS.
 OPT_OUT_KEYWORDS = ["STOP", "STOPALL", "UNSUBSCRIBE", "CANCEL", "END", "QUIT"]
@@ -61,9 +61,8 @@ def or_default(c: Column, default: str) -> Column:
 
 
 def display_name(first: Column, last: Column) -> Column:
-    """First and last name (NULL as empty) joined by one space, then trimmed."""
-    return F.trim(F.concat(F.coalesce(first, F.lit("")), F.lit(" "),
-                           F.coalesce(last, F.lit(""))))
+    """First and last name (NULL as empty) joined by one space, without blanks of any kind around them."""
+    return strip_unicode_blanks(F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit(""))))
 
 
 def phone_key(phone: Column) -> Column:

@@ -89,20 +89,18 @@ def unmatched_opt_outs(opt_outs: DataFrame, leads: DataFrame, contacts: DataFram
 
 
 def opt_out_audit(opt_outs: DataFrame, leads: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Every (record, opt-out message) match: which message flagged which lead or contact, and how.
+    """For every lead or contact that opt-out messages flag: how many do, and the first of them.
 
-    ``matched_on`` is 'sender' when the stored phone equals the sender as sent,
-    else 'normalized'. One row per record and message.
+    ``matched_on`` is 'sender' when the stored phone equals that message's sender as sent, else 'normalized'.
+    Messages are summed up per phone before the records are joined, so a phone that many
+    records share and many messages name gives one row for each record.
     """
-    keys = (opt_outs.select("message_id", "received_at",
-                            F.explode(F.array(F.struct(F.col("sender").alias("phone"), F.lit("sender").alias("how")),
-                                              F.struct(F.col("normalized").alias("phone"),
-                                                       F.lit("normalized").alias("how")))).alias("k"))
-            .select("message_id", "received_at", "k.phone", "k.how"))
+    key = F.explode(F.array_distinct(F.array("sender", "normalized"))).alias("phone")
+    how = F.when(F.col("phone") == F.col("sender"), "sender").otherwise("normalized")
+    first = F.min(F.struct("received_at", "message_id", how.alias("matched_on"))).alias("m")
+    per_phone = (opt_outs.select("message_id", "received_at", "sender", key).where(F.col("phone").isNotNull())
+                 .groupBy("phone").agg(F.count(F.lit(1)).alias("messages"), first))
     records = (leads.select(F.lit("leads").alias("tbl"), "id", "phone")
                .unionByName(contacts.select(F.lit("contacts").alias("tbl"), "id", "phone")))
-    hits = records.join(keys, "phone")
-    return (hits.groupBy("tbl", "id", "message_id", "received_at")
-            .agg(F.min(F.when(F.col("how") == "sender", 0).otherwise(1)).alias("__how"))
-            .select("tbl", "id", "message_id", "received_at",
-                    F.when(F.col("__how") == 0, "sender").otherwise("normalized").alias("matched_on")))
+    return records.join(per_phone, "phone").select(
+        "tbl", "id", "messages", "m.message_id", "m.received_at", "m.matched_on")

@@ -1,10 +1,8 @@
 """Matching people across tables: normalised phone and email keys, linked groups.
 
-``resolve_people`` finds connected groups of records by label propagation over
-a record-to-key graph: each round takes the smallest label per key, then the
-smallest label per record, until no label changes. Every step is a grouped
-minimum with map-side partial aggregation, so a key shared by a huge number
-of records (a front-desk phone) is reduced before it is shuffled.
+``resolve_people`` links the records that share a key and finds the connected
+groups. A key shared by a huge number of records (a front-desk phone) is reduced
+to its smallest record before it is shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.operators.components import connected_components
 from leadflow.sources.tables import checkpointed
 from leadflow.functions.expressions import email_key, phone_key
 
@@ -20,11 +19,12 @@ def cross_segment_people(leads: DataFrame) -> DataFrame:
     """Normalised phones held by at least one athlete lead and one lifestyle lead."""
     keyed = leads.select("id", "segment", phone_key(F.col("phone")).alias("phone_key")) \
         .where(F.col("phone_key").isNotNull())
-    g = keyed.groupBy("phone_key").agg(
+    both = keyed.groupBy("phone_key").agg(F.count_distinct("segment").alias("n")).where("n > 1").select("phone_key")
+    # Ids are gathered only for phones of both segments.
+    return keyed.join(both, "phone_key", "left_semi").groupBy("phone_key").agg(
         F.count_if(F.col("segment") == "athlete").alias("athlete_leads"),
         F.count_if(F.col("segment") == "lifestyle").alias("lifestyle_leads"),
-        F.array_sort(F.collect_list("id")).alias("lead_ids"))
-    return g.where((F.col("athlete_leads") > 0) & (F.col("lifestyle_leads") > 0))
+        F.array_sort(F.collect_list("id")).alias("lead_ids")).where("athlete_leads > 0 AND lifestyle_leads > 0")
 
 
 def purchase_lead_match(purchases: DataFrame, leads: DataFrame) -> DataFrame:
@@ -81,41 +81,20 @@ def person_links(leads: DataFrame, contacts: DataFrame, bookings: DataFrame,
     return records.select("node"), edges.unionByName(ref_edges).distinct()
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, group, group_min): each node's connected group and the group's smallest node name.
 
-    Nodes get unique long ids (checkpointed at once, so every round sees the
-    same ids) and labels are propagated as longs, which keeps every grouped
-    minimum a hash aggregate with a map-side partial step. A round takes the
-    smallest label per key, then per node, until no label changes; each
-    round's labels are checkpointed, which cuts the lineage and lets a lost
-    executor recompute only the current round. The smallest node name of a
-    group is found once at the end.
+    Nodes get unique long ids (checkpointed at once, so every round sees the same ids). Holders of a key are
+    linked to the key's smallest holder, so a key shared by a huge number of records gives one link for each,
+    and the links are contracted in a number of rounds that grows with the logarithm of the longest chain.
     """
     ids = (nodes.select("node").distinct()
            .withColumn("nid", F.monotonically_increasing_id()).transform(checkpointed))
-    # A key held by one node links nothing; only shared keys take part in the rounds.
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("key")
-    links = edges.join(shared, "key", "left_semi").join(ids, "node").select("nid", "key").transform(checkpointed)
-    # Nodes without a shared key are groups of one and sit out the rounds.
-    active = links.select("nid").distinct()
-    labels = ids.join(active, "nid", "left_semi").select("nid", F.col("nid").alias("label"))
-    rounds = 0
-    while True:
-        rounds += 1
-        key_min = links.join(labels, "nid").groupBy("key").agg(F.min("label").alias("key_label"))
-        pulled = links.join(key_min, "key").groupBy("nid").agg(F.min("key_label").alias("pulled"))
-        nxt = (labels.join(pulled, "nid", "left")
-               .select("nid", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label")))
-                       .alias("label"),
-                       F.coalesce(F.col("pulled") < F.col("label"), F.lit(False)).alias("moved"))
-               .transform(checkpointed))
-        moved = nxt.where(F.col("moved")).limit(1).count()
-        labels = nxt.drop("moved")
-        if moved == 0 or (max_rounds is not None and rounds >= max_rounds):
-            break
-    alone = ids.join(active, "nid", "left_anti").select("nid", F.col("nid").alias("label"))
-    named = labels.unionByName(alone).join(ids, "nid").select("node", F.col("label").alias("group"))
+    held = edges.join(ids, "node").select("nid", "key").transform(checkpointed)
+    first = held.groupBy("key").agg(F.min("nid").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = connected_components(held.join(first, "key"), "nid", "first")
+    named = (ids.join(groups.select(F.col("node").alias("nid"), "component"), "nid", "left")
+             .select("node", F.coalesce("component", "nid").alias("group")))
     firsts = named.groupBy("group").agg(F.min("node").alias("group_min"), F.count(F.lit(1)).alias("group_size"))
     return named.join(firsts, "group")
 

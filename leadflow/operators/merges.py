@@ -227,7 +227,7 @@ def validate_lead_changes(changes: DataFrame, leads: DataFrame) -> DataFrame:
     return j.select("_seq", reason.alias("reject_reason"))
 
 
-def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: int | None = None,
+def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame,
                             bucket_size: int = 1 << 16) -> DataFrame:
     """(_seq, accepted) for patches that set a phone, replaying the 'phone taken' rule in order.
 
@@ -254,9 +254,7 @@ def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: in
     base = base.transform(checkpointed)
 
     flags = p.select("_seq", F.lit(True).alias("accepted"))
-    rounds = 0
     while True:
-        rounds += 1
         s = p.join(flags, "_seq")
         # Before: the phone the lead holds just before this patch.
         s = last_before(s, ["lead"], "_seq",
@@ -285,7 +283,7 @@ def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame, max_rounds: in
         cmp = flags.join(judged, "_seq").transform(checkpointed)
         changed = cmp.where(F.col("accepted") != F.col("next")).limit(1).count()
         flags = cmp.select("_seq", F.col("next").alias("accepted"))
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return flags
 
 

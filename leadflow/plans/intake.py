@@ -239,6 +239,7 @@ def ingest_purchases(spark: SparkSession, tables_dir: str, as_of: str = REPORT_A
 def ingest_interactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate interaction records, append accepted ones by segment, quarantine the rest."""
     out_dir = out_dir or new_run_dir(spark, "ingest_interactions")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # repeated keys are valid JSON
     records = load_table(spark, tables_dir, "interactions")
     return quality.ingest_records(records, quality.interaction_reject_reason(), f"{out_dir}/store",
                                   f"{out_dir}/quarantine", partition_by=["segment"])

@@ -47,10 +47,13 @@ GROUP BY sender, normalized
 
 OPT_OUT_AUDIT_SQL = _OPT_OUTS_CTE + """,
 r AS (SELECT 'leads' AS tbl, id, phone FROM leads UNION ALL SELECT 'contacts', id, phone FROM contacts)
-SELECT r.tbl, r.id, o.message_id, o.received_at,
-       CASE WHEN bool_or(r.phone = o.sender) THEN 'sender' ELSE 'normalized' END AS matched_on
-FROM r JOIN o ON r.phone = o.sender OR r.phone = o.normalized
-GROUP BY r.tbl, r.id, o.message_id, o.received_at
+SELECT tbl, id, messages, message_id, received_at, matched_on FROM (
+  SELECT r.tbl, r.id, o.message_id, o.received_at,
+         CASE WHEN r.phone = o.sender THEN 'sender' ELSE 'normalized' END AS matched_on,
+         count(*) OVER (PARTITION BY r.tbl, r.id) AS messages,
+         row_number() OVER (PARTITION BY r.tbl, r.id ORDER BY o.received_at, o.message_id) AS k
+  FROM r JOIN o ON r.phone = o.sender OR r.phone = o.normalized)
+WHERE k = 1
 """
 
 

@@ -1,4 +1,4 @@
-"""A 15-lead demo gym with hand-computed results.
+"""A gym with eleven leads and hand-computed results.
 
 The people, phones and sources are made up for the test; every row is created
 at the reporting instant, with no tags and no opt-outs.
@@ -16,10 +16,11 @@ from leadflow.operators import campaigns, kpis, merges, profiles
 from leadflow.sources.schemas import SCHEMAS
 
 AS_OF = dt.datetime(2025, 6, 27, 12, tzinfo=dt.timezone.utc)
-ATHLETES = [("Instagram", "New"), ("Website", "Contacted"), ("Referral", "Booked"), ("TikTok", "New"),
-            ("VAPI AI", "Showed"), ("Walk-In", "Closed"), ("Instagram", "New"), ("Phone Call", "Contacted")]
-LIFESTYLE = [("Instagram", "New"), ("Website", "Booked"), ("Referral", "Showed"), ("TikTok", "Contacted"),
-             ("VAPI AI", "New"), ("Walk-In", "Closed"), ("Instagram", "New")]
+ATHLETES = [("Billboard", "Booked"), ("School visit", "New"), ("Friend", "Closed"), ("School visit", "Contacted"),
+            ("Flyer", "Showed")]
+LIFESTYLE = [("Flyer", "New"), ("Friend", "New"), ("Radio", "Closed"), ("Flyer", "Contacted"), ("Radio", "Closed"),
+             ("Open day", "New")]
+BOOKED = [("a1", -3), ("a5", 0), ("l3", 6), ("l6", 20)]  # lead and days from the reporting day
 
 
 def _rows(table, dicts):
@@ -40,7 +41,7 @@ def gym(spark):
     bookings = [{"id": f"B{k}", "phone": by_id[lid]["phone"], "segment": by_id[lid]["segment"],
                  "booking_date": AS_OF.date() + dt.timedelta(days=days), "created_at": AS_OF,
                  "status": "Scheduled"}
-                for k, (lid, days) in enumerate([("a3", 2), ("a5", 3), ("a4", 5), ("l2", 1), ("l3", 4)])]
+                for k, (lid, days) in enumerate(BOOKED)]
     leads_df = spark.createDataFrame(_rows("leads", leads), SCHEMAS["leads"])
     bookings_df = spark.createDataFrame(_rows("bookings", bookings), SCHEMAS["bookings"])
     derived = profiles.derive_deals(leads_df)
@@ -54,22 +55,22 @@ def test_dashboard(spark, gym):
     credits = spark.createDataFrame([(50,)], "balance int")
     row = kpis.dashboard(gym["leads"], gym["bookings"], gym["deals"], gym["purchases"],
                          AS_OF, credits=credits).first().asDict()
-    assert row == {"total_leads": 15, "athlete_leads": 8, "lifestyle_leads": 7, "leads_this_week": 15,
-                   "hot_leads": 9, "closed_leads": 2, "close_rate": 13, "total_bookings": 5,
-                   "upcoming_bookings": 5, "total_deal_value": Decimal("12600.00"), "total_purchases": 0,
+    assert row == {"total_leads": 11, "athlete_leads": 5, "lifestyle_leads": 6, "leads_this_week": 11,
+                   "hot_leads": 6, "closed_leads": 3, "close_rate": 27, "total_bookings": 4,
+                   "upcoming_bookings": 3, "total_deal_value": Decimal("10800.00"), "total_purchases": 0,
                    "purchase_revenue": Decimal("0.00"), "credit_balance": 50}
 
 
 def test_status_counts_and_top_sources(gym):
     assert {r["status"]: r["leads"] for r in kpis.status_counts(gym["leads"]).collect()} == \
-        {"New": 6, "Contacted": 3, "Booked": 2, "Showed": 2, "Closed": 2}
+        {"New": 4, "Contacted": 2, "Booked": 1, "Showed": 1, "Closed": 3}
     assert [(r["source"], r["leads"]) for r in kpis.top_sources(gym["leads"]).orderBy("rank").collect()] == \
-        [("Instagram", 4), ("Referral", 2), ("TikTok", 2), ("VAPI AI", 2), ("Walk-In", 2)]
+        [("Flyer", 3), ("Friend", 2), ("Radio", 2), ("School visit", 2), ("Billboard", 1)]
 
 
 def test_audience_and_tags(gym):
     audience = campaigns.select_audience(gym["leads"], "all", "", "")
-    assert campaigns.audience_counts(audience).first().asDict() == {"total": 15, "eligible": 15, "opted_out": 0}
+    assert campaigns.audience_counts(audience).first().asDict() == {"total": 11, "eligible": 11, "opted_out": 0}
     assert campaigns.distinct_tags(gym["leads"]).count() == 0
 
 
@@ -77,13 +78,12 @@ def test_derived_deals(gym):
     stages = {}
     for r in gym["derived"].collect():
         stages[r["stage"]] = stages.get(r["stage"], 0) + 1
-    assert stages == {"New Lead": 9, "Closed Won": 2, "Assessment Booked": 1, "Assessment Complete": 1,
-                      "Consultation Booked": 1, "Consultation Complete": 1}
+    assert stages == {"New Lead": 6, "Closed Won": 3, "Assessment Booked": 1, "Assessment Complete": 1}
 
 
 def test_backfill_twice(spark, gym):
     empty = spark.createDataFrame([], SCHEMAS["contacts"])
     once = merges.backfill_contacts(empty, gym["leads"], AS_OF)
-    assert once.count() == 15
+    assert once.count() == 11
     twice = merges.backfill_contacts(once, gym["leads"], AS_OF, run_tag="second")
-    assert twice.count() == 15
+    assert twice.count() == 11

@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from leadflow.plans import campaign_jobs, insights, intake, lists, optout_jobs, people, reports, streams
+from leadflow.plans import campaign_jobs, insights, intake, lists, optout_jobs, outreach, people, reports, streams
 from leadflow.session import build_session
 
-MODULES = [reports, lists, campaign_jobs, optout_jobs, people, insights, intake, streams]
+MODULES = [reports, lists, campaign_jobs, optout_jobs, people, insights, intake, streams, outreach]
 
 
 def jobs() -> dict:

@@ -236,6 +236,13 @@ def ingest_purchases(spark: SparkSession, tables_dir: str, as_of: str = REPORT_A
     return outcomes
 
 
+def create_bookings(bookings: DataFrame, requests: DataFrame, as_of: str, out_dir: str) -> DataFrame:
+    """Turn booking requests into new bookings, write the next bookings table, and return the new ones."""
+    new = write_table(quality.new_records(bookings.schema, requests, "bookings", as_of), f"{out_dir}/new_bookings")
+    write_table(bookings.unionByName(new.drop("_seq")), f"{out_dir}/bookings")
+    return new
+
+
 def ingest_interactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate interaction records, append accepted ones by segment, quarantine the rest."""
     out_dir = out_dir or new_run_dir(spark, "ingest_interactions")

@@ -21,7 +21,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     """Cut batches so that each holds about ``budget`` bytes of text (one row at least).
 
     A task's memory then follows the budget and its longest text, not the
-    number of rows that Spark puts in a batch.
+    number of rows that Spark puts in a batch. When the task is over, what Arrow holds in reserve
+    goes back to the system, as idle Python workers share an executor with the next ones.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -33,6 +34,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, done + budget, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def lengths(texts: pa.Array) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.ordering import global_row_number
+from leadflow.llm.small_joins import join_listed
 from leadflow.sources.tables import checkpointed, new_run_dir, write_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -107,8 +108,8 @@ def _draw(docs: DataFrame, sources: DataFrame, tolerance: float) -> DataFrame:
     place = F.floor(BINS * F.col("turn") / (1 + F.col("turn"))).alias("bin")
     while True:
         open_ = state.where(F.col("left") > tolerance * F.col("target")).select("no", "left", "after")
-        fits = docs.join(open_, "no").where((F.col("turn") > F.col("after")) & (F.col("size") <= F.col("left"))
-                                            & (F.col("size") > 0))
+        fits = join_listed(docs, open_, "no", "inner").where(
+            (F.col("turn") > F.col("after")) & (F.col("size") <= F.col("left")) & (F.col("size") > 0))
         bins = fits.groupBy("no", "left", place).agg(F.sum("size").alias("words"), F.max("turn").alias("last"))
         upto = F.sum("words").over(Window.partitionBy("no").orderBy("bin"))
         bins = bins.withColumn("upto", upto).transform(checkpointed)
@@ -117,10 +118,11 @@ def _draw(docs: DataFrame, sources: DataFrame, tolerance: float) -> DataFrame:
         full = bins.groupBy("no").agg(
             F.max(F.when(F.col("upto") <= F.col("left"), F.col("upto"))).alias("words"),
             F.max(F.when(F.col("upto") <= F.col("left"), F.col("last"))).alias("last"),
-            F.min(F.when(F.col("upto") > F.col("left"), F.col("bin"))).alias("bin"))
-        within = (fits.withColumn("bin", place).join(full.select("no", "bin", F.col("words").alias("base")), ["no", "bin"])
+            F.min(F.when(F.col("upto") > F.col("left"), F.col("bin"))).alias("bin")).transform(checkpointed)
+        last_bin = full.select("no", "bin", F.col("words").alias("base"))
+        within = (join_listed(fits.withColumn("bin", place), last_bin, ["no", "bin"], "inner")
                   .withColumn("upto", F.coalesce("base", F.lit(0))
-                              + F.sum("size").over(Window.partitionBy("no").orderBy("turn")))
+                              + F.sum("size").over(Window.partitionBy("no", "bin").orderBy("turn")))
                   .where(F.col("upto") <= F.col("left"))
                   .groupBy("no").agg(F.max("upto").alias("more_words"), F.max("turn").alias("more_last")))
         taken = full.join(within, "no", "left").select(
@@ -141,8 +143,8 @@ def _drawn(turn: Column, size: Column) -> Column:
 def _nearest(docs: DataFrame, state: DataFrame, tolerance: float) -> DataFrame:
     """Where all documents that were not drawn exceed the words left, adds the one that comes closest to them."""
     open_ = state.where(F.col("left") > tolerance * F.col("target")).select("no", "left", "draws")
-    best = (docs.join(open_, "no").where((F.col("size") < 2 * F.col("left")) & (F.col("size") > 0)
-                                         & ~_drawn(F.col("turn"), F.col("size")))
+    best = (join_listed(docs, open_, "no", "inner")
+            .where((F.col("size") < 2 * F.col("left")) & (F.col("size") > 0) & ~_drawn(F.col("turn"), F.col("size")))
             .groupBy("no").agg(F.min(F.struct("size", "turn")).alias("best")))
     single = F.struct((F.col("best.turn") * (1 - 1e-15)).alias("after"), F.col("best.turn").alias("upto"),
                       F.col("best.size").cast("double").alias("largest"))
@@ -163,10 +165,11 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     targets = source_targets(sizes, weights, most)
     out = new_run_dir(docs.sparkSession, "mixing")
     named = targets.select("no", F.col("source").alias("named"))
-    docs = docs.join(named, F.col("source").eqNullSafe(F.col("named"))).select("no", "doc_id", "size", "prior")
+    same = F.col("source").eqNullSafe(F.col("named"))
+    docs = join_listed(docs, named, same, "inner").select("no", "doc_id", "size", "prior")
     tilted = balance(docs, targets, most)
     rate = _rate(F.col("prior"), F.col("tilt"), most)
-    rated = write_table(docs.join(tilted.select("no", "tilt"), "no").select(
+    rated = write_table(join_listed(docs, tilted.select("no", "tilt"), "no", "inner").select(
         "no", "size", F.floor(rate).alias("whole"), _turn(F.col("doc_id"), rate - F.floor(rate)).alias("turn")),
         f"{out}/rated")
     given = rated.groupBy("no").agg(F.sum(F.col("size") * F.col("whole")).alias("given"))
@@ -180,7 +183,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, most: int = MOST_COPIES) -> Da
     plan = plan.withColumnRenamed("source", "__source")
     rate = _rate(F.col("prior"), F.col("tilt"), most)
     turn = _turn(F.col("doc_id"), rate - F.floor(rate))
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("__source")))
+    return (join_listed(docs, plan, F.col("source").eqNullSafe(F.col("__source")), "inner")
             .withColumn("copies", (F.floor(rate) + F.coalesce(_drawn(turn, F.col("size")), F.lit(False)).cast("int")).cast("int"))
             .drop("__source", "tilt", "draws"))
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_BROADCAST_ROWS = 500_000
 
 
-def join_listed(docs: DataFrame, listed: DataFrame, on: str | list[str], how: str,
+def join_listed(docs: DataFrame, listed: DataFrame, on: str | list[str] | Column, how: str,
                 most: int = MOST_BROADCAST_ROWS) -> DataFrame:
     """Join ``docs`` with a written table of short rows without moving the texts, if the table is small.
 

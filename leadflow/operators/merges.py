@@ -19,14 +19,14 @@ table for the caller to write to a new location.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.ordering import last_before, running_sum
 from leadflow.sources.tables import checkpointed
-from leadflow.functions.expressions import SEGMENTS, in_set, stable_id, ts_lit
+from leadflow.functions.expressions import SEGMENTS, as_instant, in_set, stable_id, ts_lit
 from leadflow.sources.schemas import LEADS, columns
 
 LEAD_CHANGE_COLUMNS = ["first_name", "last_name", "email", "phone", "goals", "source",
@@ -52,6 +52,15 @@ def insert_defaults(table: str, as_of: str | datetime) -> dict[str, Column]:
     raise ValueError(f"no insert defaults for {table}")
 
 
+def new_row_id(table: str, log: str, as_of: str | datetime, seq: Column) -> Column:
+    """Id of the row that request ``seq`` of a log inserts.
+
+    Arrival numbers may start again in another log or batch, so the log's name and the batch's
+    instant count too. A retry with the same instant gives the same ids.
+    """
+    return stable_id(table, F.lit(log), F.lit(as_instant(as_of).astimezone(timezone.utc).isoformat()), seq)
+
+
 def _fold_aggs(value_cols: list[str]) -> list[Column]:
     return [F.max_by(F.struct(F.col(c).alias("v")), F.when(in_set(F.col("_set"), c), F.col("_seq")))
             .alias(f"__f_{c}") for c in value_cols]
@@ -74,7 +83,7 @@ def segment_rejects(changes: DataFrame) -> Column:
 
 
 def keyed_upsert(target: DataFrame, changes: DataFrame, table: str, scope: list[str], key: str,
-                 value_cols: list[str], as_of: str | datetime) -> tuple[DataFrame, DataFrame]:
+                 value_cols: list[str], as_of: str | datetime, log: str) -> tuple[DataFrame, DataFrame]:
     """Update the target row with the same scope and key, else insert one; per change, in order.
 
     A change is keyed when ``key`` is mentioned, non-NULL and non-empty. Keyed
@@ -82,6 +91,8 @@ def keyed_upsert(target: DataFrame, changes: DataFrame, table: str, scope: list[
     its first change and updated by the rest. When several target rows share
     a key the smallest id is the one updated. Every other change inserts a row.
 
+    ``log`` names where the changes come from; it makes new ids differ from those of other logs.
+
     Returns ``(next_table, inserted)`` where ``inserted`` holds, for each
     inserted row, its new ``id`` and the ``_seq`` of the change that inserted it.
     """
@@ -112,7 +123,7 @@ def keyed_upsert(target: DataFrame, changes: DataFrame, table: str, scope: list[
 
     defaults = insert_defaults(table, as_of)
     fresh = matched.where(F.col("__target").isNull())
-    new_id = stable_id(table, F.col("__first"))
+    new_id = new_row_id(table, log, as_of, F.col("__first"))
     scope_set = set(scope)
     inserted_rows = fresh.select(*[
         (new_id if c == "id" else
@@ -136,7 +147,8 @@ def upsert_leads(leads: DataFrame, changes: DataFrame, as_of: str | datetime
     ups = changes.where(F.col("op") == "upsert").withColumn("__reason", segment_rejects(changes))
     rejects = ups.where(F.col("__reason").isNotNull()).select("_seq", F.col("__reason").alias("reject_reason"))
     ok = ups.where(F.col("__reason").isNull())
-    nxt, inserted = keyed_upsert(leads, ok, "leads", ["segment"], "phone", LEAD_CHANGE_COLUMNS, as_of)
+    nxt, inserted = keyed_upsert(leads, ok, "leads", ["segment"], "phone", LEAD_CHANGE_COLUMNS, as_of,
+                                 "lead_changes")
     inserting = ok.drop("lead_id").join(inserted.withColumnRenamed("id", "lead_id"), "_seq")
     return nxt, inserting.select("_seq", "segment", "lead_id", "_set", *LEAD_CHANGE_COLUMNS), rejects
 
@@ -159,7 +171,7 @@ def sync_contacts(contacts: DataFrame, inserting: DataFrame, as_of: str | dateti
         F.when(seg == "lifestyle", F.col("lead_id")).alias("lifestyle_lead_id"))
     cols = ["first_name", "last_name", "email", "phone", "contact_type", "segment",
             "athlete_lead_id", "lifestyle_lead_id"]
-    nxt, _ = keyed_upsert(contacts, ch, "contacts", [], "phone", cols, as_of)
+    nxt, _ = keyed_upsert(contacts, ch, "contacts", [], "phone", cols, as_of, "lead_changes")
     return nxt
 
 
@@ -168,7 +180,7 @@ def upsert_contacts(contacts: DataFrame, changes: DataFrame, as_of: str | dateti
     allowed = F.array(*[F.lit(c) for c in CONTACT_CHANGE_COLUMNS])
     ch = changes.select("_seq", F.array_intersect(F.col("_set"), allowed).alias("_set"),
                         *CONTACT_CHANGE_COLUMNS)
-    nxt, _ = keyed_upsert(contacts, ch, "contacts", [], "phone", CONTACT_CHANGE_COLUMNS, as_of)
+    nxt, _ = keyed_upsert(contacts, ch, "contacts", [], "phone", CONTACT_CHANGE_COLUMNS, as_of, "contact_changes")
     return nxt
 
 
@@ -179,7 +191,7 @@ def conform_lead_changes(changes: DataFrame, as_of: str | datetime) -> DataFrame
     out = []
     for c in columns("leads"):
         if c == "id":
-            e = stable_id("leads", F.col("_seq"))
+            e = new_row_id("leads", "lead_changes", as_of, F.col("_seq"))
         elif c == "segment":
             e = F.col("segment")
         elif c in LEAD_CHANGE_COLUMNS:
@@ -619,7 +631,7 @@ def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datet
     keyed_ups = ups.where(F.col("__key").isNotNull()).select("_seq", "segment", "__key")
     # Upserts without a key always insert; one that names a phone ('' here) holds it.
     solo = (ups.where(F.col("__key").isNull() & in_set(F.col("_set"), "phone") & F.col("phone").isNotNull())
-            .select("segment", "phone", stable_id("leads", F.col("_seq")).alias("lead"),
+            .select("segment", "phone", new_row_id("leads", "lead_changes", as_of, F.col("_seq")).alias("lead"),
                     F.col("_seq").alias("start"), F.lit(None).cast("long").alias("end")))
 
     moves = live.where(in_set(F.col("_set"), "phone")).select(
@@ -656,7 +668,8 @@ def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datet
                       .where(~F.col("gone") & F.col("value").isNotNull())
                       .select("segment", F.col("value").alias("phone"), "lead", F.col("at").alias("start"), "end"))
         inserted_iv = (keyed_ups.join(inserts.where("ins"), "_seq")
-                       .select("segment", F.col("__key").alias("phone"), stable_id("leads", F.col("_seq")).alias("lead"),
+                       .select("segment", F.col("__key").alias("phone"),
+                               new_row_id("leads", "lead_changes", as_of, F.col("_seq")).alias("lead"),
                                F.col("_seq").alias("start"), F.lit(None).cast("long").alias("end")))
         # Used twice this round only; the round's inputs are checkpointed, so a cache is enough.
         intervals = steady.unionByName(tracked_iv).unionByName(inserted_iv).unionByName(solo).persist()
@@ -710,7 +723,7 @@ def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datet
                        .select("_seq", "_set", *LEAD_CHANGE_COLUMNS, F.col("lead_id").alias("__target")))
     landed = ups.join(targets, "_seq", "left").select(
         "_seq", "_set", *LEAD_CHANGE_COLUMNS, "segment",
-        F.coalesce(F.col("target"), stable_id("leads", F.col("_seq"))).alias("__target"),
+        F.coalesce(F.col("target"), new_row_id("leads", "lead_changes", as_of, F.col("_seq"))).alias("__target"),
         F.coalesce(F.col("ins"), F.lit(True)).alias("__inserts"))
     applied = (applied_patches.withColumn("segment", F.lit(None).cast("string"))
                .withColumn("__inserts", F.lit(False)).unionByName(landed))
@@ -737,7 +750,8 @@ def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datet
         for c in leads.columns])
 
     inserting = (ups.join(targets.where(~F.col("ins")), "_seq", "left_anti")
-                 .select("_seq", "segment", stable_id("leads", F.col("_seq")).alias("lead_id"), "_set",
+                 .select("_seq", "segment",
+                         new_row_id("leads", "lead_changes", as_of, F.col("_seq")).alias("lead_id"), "_set",
                          *LEAD_CHANGE_COLUMNS))
     rejects = (reqs.where((op == "upsert") & F.col("__reason").isNotNull())
                .select("_seq", F.col("__reason").alias("reject_reason"))

@@ -21,8 +21,8 @@ def rows(tables_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 
 
-def fresh_id(table: str, *keys) -> str:
-    return hashlib.sha256("\u0001".join([table, *[str(k) for k in keys]]).encode()).hexdigest()
+def fresh_id(table: str, log: str, seq: int) -> str:
+    return hashlib.sha256("\u0001".join([table, log, AS_OF.isoformat(), str(seq)]).encode()).hexdigest()
 
 
 def lead_defaults(lead_cols: list[str]) -> dict:
@@ -67,7 +67,7 @@ def upsert_leads(leads: list[dict], changes: list[dict]) -> tuple[list[dict], li
             row["updated_at"] = AS_OF
         else:
             row = lead_defaults(cols)
-            row["id"] = fresh_id("leads", ch["_seq"])
+            row["id"] = fresh_id("leads", "lead_changes", ch["_seq"])
             row["segment"] = ch["segment"]
             for c in mentioned:
                 row[c] = ch[c]
@@ -94,7 +94,7 @@ def sync_contacts(contacts: list[dict], inserting: list[dict]) -> list[dict]:
             row["updated_at"] = AS_OF
         else:
             row = contact_defaults(cols)
-            row["id"] = fresh_id("contacts", ch["_seq"])
+            row["id"] = fresh_id("contacts", "lead_changes", ch["_seq"])
             state[row["id"]] = row
         for c in mentioned:
             row[c] = ch[c]
@@ -125,7 +125,7 @@ def upsert_contacts(contacts: list[dict], changes: list[dict]) -> list[dict]:
             row["updated_at"] = AS_OF
         else:
             row = contact_defaults(cols)
-            row["id"] = fresh_id("contacts", ch["_seq"])
+            row["id"] = fresh_id("contacts", "contact_changes", ch["_seq"])
             state[row["id"]] = row
         for c in mentioned:
             row[c] = ch[c]
@@ -227,7 +227,7 @@ def apply_all(leads: list[dict], changes: list[dict]) -> list[dict]:
                 row["updated_at"] = AS_OF
             else:
                 row = lead_defaults(cols)
-                row["id"] = fresh_id("leads", ch["_seq"])
+                row["id"] = fresh_id("leads", "lead_changes", ch["_seq"])
                 row["segment"] = ch["segment"]
                 state[row["id"]] = row
             for c in mentioned:

@@ -343,3 +343,19 @@ def test_tables_round_trip_through_json_and_csv(spark, tmp_path):
     again = load_table(spark, str(tmp_path), "deals", ["id", "deal_value", "created_at"], fmt="csv")
     assert sorted(map(repr, again.collect())) == sorted(map(repr, deals.select("id", "deal_value",
                                                                                "created_at").collect()))
+
+
+def test_new_ids_differ_between_batches_and_logs(spark):
+    """Arrival numbers that start again never repeat an id; a retried batch gives its ids again."""
+    row = {"_seq": 1, "op": "upsert", "segment": "athlete", "_set": ["first_name"], "first_name": "Ann"}
+    changes = spark.createDataFrame([tuple(row.get(c) for c in SCHEMAS["lead_changes"].fieldNames())],
+                                    SCHEMAS["lead_changes"])
+    leads, contacts = (spark.createDataFrame([], SCHEMAS[t]) for t in ("leads", "contacts"))
+    first, inserting, _ = merges.upsert_leads(leads, changes, "2025-06-27 12:00:00")
+    again, _, _ = merges.upsert_leads(leads, changes, "2025-06-27 12:00:00")
+    both, _, _ = merges.upsert_leads(first, changes, "2025-06-27 13:00:00")
+    assert first.first()["id"] == again.first()["id"]
+    assert both.select("id").distinct().count() == 2
+    synced = merges.sync_contacts(contacts, inserting, "2025-06-27 12:00:00")
+    added = merges.upsert_contacts(synced, changes, "2025-06-27 12:00:00")
+    assert added.select("id").distinct().count() == 2

@@ -3,7 +3,8 @@
 A seed hashes some words of a window and ignores the others, by a fixed mask. A passage in which
 a few words were replaced still shares seeds with its source, as some windows have the
 replaced words where the mask does not look. A shared seed only proposes an alignment; it counts
-when enough words of the whole benchmark item agree along it.
+when enough words in a row agree along it and the alignments close to it, which a passage has where words
+were added or left out.
 
 All steps are DataFrame functions.
 """
@@ -19,6 +20,10 @@ from leadflow.sources.tables import new_run_dir, write_table
 # Six of ten words; the masks share no shifted pair of gaps, so they miss different passages.
 MASKS = ("1101100101", "1110010011")
 LEAST_SHARE = 0.5
+# A passage has so many words of an item in a row, or the whole item if it is shorter.
+LEAST_WORDS = 20
+# Alignments fewer words apart than this can belong to one passage.
+REACH = 8
 
 
 def word_codes(text: Column) -> Column:
@@ -48,13 +53,43 @@ def _seeded(coded: DataFrame, masks: tuple[str, ...], prefix: str) -> DataFrame:
     return rows.select(F.col("id").alias(f"{prefix}_id"), (F.col("k") % F.col("windows")).alias(f"{prefix}_at"), "seed")
 
 
+def _agree(at: Column, i: Column) -> Column:
+    """Does word ``i`` of the item stand in the document, if the item starts at its word ``at``?"""
+    word = F.get("doc_codes", F.greatest(at + i, F.lit(0)))
+    return (at + i >= 0) & F.coalesce(word == F.get("item_codes", i), F.lit(False))
+
+
+def _has_passage(agree: Column, least_share: float, least_words: int) -> Column:
+    """Do ``least_share`` of the words agree in any stretch of ``least_words`` or more, or of all if they are fewer?
+
+    ``agree`` has 1 or 0 for each word. A stretch is good if the sum of (agree - share) does not fall from its
+    start to its end, so one pass that keeps the lowest sum at any possible start finds out.
+    """
+    def passed(flags: Column) -> Column:
+        least = F.least(F.lit(least_words), F.size(flags))
+
+        def step(state: Column, i: Column) -> Column:
+            end = state["end"] + F.get(flags, i) - least_share
+            start = state["start"] + F.when(i >= least, F.get(flags, i - least) - least_share).otherwise(0.0)
+            lowest = F.least(state["lowest"], start)
+            good = state["good"] | ((i + 1 >= least) & (end - lowest >= -1e-9))
+            return F.struct(end.alias("end"), start.alias("start"), lowest.alias("lowest"), good.alias("good"))
+
+        zero = F.struct(*[F.lit(0.0).alias(c) for c in ("end", "start", "lowest")], F.lit(False).alias("good"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(flags) - 1), zero, step, lambda state: state["good"])
+
+    return F.exists(F.array(agree), passed)  # names the array, so that it is computed once
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
-                   least_share: float = LEAST_SHARE) -> DataFrame:
+                   least_share: float = LEAST_SHARE, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, item_id, matches, item_words, at) for every benchmark item found in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item is found where at least
-    ``least_share`` of its words stand at their places in the document, starting at word ``at``; the best
-    place counts. Items with fewer words than a mask are too short to tell from chance and find
+    ``least_share`` of ``least_words`` or more of its words in a row stand in the document in their order,
+    however long the rest of the item is; a shorter item counts as a whole. A few words may be added or left out
+    between them. ``matches`` counts the item's words at the best place, ``at`` is the document's word
+    where the item starts or would start. Items with fewer words than a mask are too short to tell from chance and find
     nothing, like NULL and empty texts. Repeated rows of an id count as one document; rows
     without an id are left out, as nothing could name them.
     """
@@ -67,18 +102,27 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]
     texts = docs.where(F.col("doc_id").isNotNull())
     coded = texts.select(F.col("doc_id").alias("id"), word_codes(F.col("text")).alias("codes"))
     hits = join_listed(_seeded(coded, masks, "doc"), item_seeds, "seed", "inner")
-    places = write_table(hits.select(
-        F.col("doc_id"), F.col("item_id"), (F.col("doc_at") - F.col("item_at")).alias("at")).distinct(), f"{out}/places")
+    at = (F.col("doc_at") - F.col("item_at")).alias("at")
+    group = F.floor(F.col("at") / REACH)
+    # Each alignment is in two groups, so any two that are close enough share one.
+    places = write_table(
+        hits.select("doc_id", "item_id", at).distinct()
+        .withColumn("group", F.explode(F.array(group, group - 1)))
+        .groupBy("doc_id", "item_id", "group").agg(F.array_sort(F.collect_set("at")).alias("places"))
+        .select("doc_id", "item_id", "places").distinct(), f"{out}/places")
 
     named = places.select("doc_id").distinct()
     found = join_listed(texts.select("doc_id", "text"), write_table(named, f"{out}/named"), "doc_id", "left_semi")
     found = found.select("doc_id", word_codes(F.col("text")).alias("doc_codes"))
     wanted = items.select(F.col("id").alias("item_id"), F.col("codes").alias("item_codes"))
-    agree = F.size(F.filter(F.sequence(F.lit(0), F.size("item_codes") - 1), lambda i: (F.col("at") + i >= 0) & (
-        F.get("doc_codes", F.greatest(F.col("at") + i, F.lit(0))) == F.get("item_codes", i))))
+    words = F.sequence(F.lit(0), F.size("item_codes") - 1)
+    agree = F.transform(words, lambda i: F.exists("places", lambda at: _agree(at, i)).cast("int"))
+    best = F.array_max(F.transform("places", lambda at: F.struct(
+        F.size(F.filter(words, lambda i: _agree(at, i))).alias("words"), at.alias("at"))))
     return (found.join(places, "doc_id").join(wanted, "item_id")
-            .select("doc_id", "item_id", agree.alias("matches"), F.size("item_codes").alias("item_words"), "at")
-            .where(F.col("matches") >= least_share * F.col("item_words"))
+            .where(_has_passage(agree, least_share, least_words))
+            .select("doc_id", "item_id", F.size(F.filter(agree, lambda a: a == 1)).alias("matches"),
+                    F.size("item_codes").alias("item_words"), best["at"].alias("at"))
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("matches", "item_words", "at")).alias("best"))
             .select("doc_id", "item_id", "best.*"))
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from leadflow.llm.small_joins import MOST_BROADCAST_ROWS, join_listed
 from leadflow.sources.tables import new_run_dir, write_table
 
-# Six of ten words; the masks share no shifted pair of gaps, so they miss different passages.
-MASKS = ("1101100101", "1110010011")
+# Every choice of four from five words. Where at most one word in five is replaced, some five in a row
+# have at most one replaced word, so one of the masks always finds a passage of five words or more.
+MASKS = ("1111", "11101", "11011", "10111")
 LEAST_SHARE = 0.5
 # A passage has so many words of an item in a row, or the whole item if it is shorter.
 LEAST_WORDS = 20
@@ -35,24 +36,41 @@ def word_codes(text: Column) -> Column:
 def seeds(codes: str, masks: tuple[str, ...]) -> Column:
     """The seeds of every window for each mask in turn, from an array column of word codes.
 
-    Window ``i`` of mask ``m`` is element ``m * windows + i``.
+    Window ``i`` of mask ``m`` is element ``m * windows + i``. There are as many windows as the shortest mask
+    has; where a longer one reaches beyond the end, its seed is of the words that are left.
     """
-    return F.concat(*[_mask_seeds(F.col(codes), mask, number) for number, mask in enumerate(masks)])
+    least = min(map(len, masks))
+    return F.concat(*[_mask_seeds(F.col(codes), mask, number, least) for number, mask in enumerate(masks)])
 
 
-def _mask_seeds(codes: Column, mask: str, number: int) -> Column:
+def _mask_seeds(codes: Column, mask: str, number: int, least: int) -> Column:
     read = [i for i, c in enumerate(mask) if c == "1"]
-    starts = F.when(F.size(codes) >= len(mask), F.sequence(F.lit(0), F.size(codes) - len(mask)))
+    starts = F.when(F.size(codes) >= least, F.sequence(F.lit(0), F.size(codes) - least))
     return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *[F.get(codes, i + k) for k in read]))
 
 
 def _seeded(coded: DataFrame, masks: tuple[str, ...], prefix: str) -> DataFrame:
     """One row for each seed: the id, the word where its window starts, and its hash."""
-    windows = (F.size("codes") - len(masks[0]) + 1).alias("windows")
+    windows = (F.size("codes") - min(map(len, masks)) + 1).alias("windows")
     rows = coded.select("id", windows, F.posexplode(seeds("codes", masks)).alias("k", "seed"))
     return rows.select(F.col("id").alias(f"{prefix}_id"), (F.col("k") % F.col("windows")).alias(f"{prefix}_at"), "seed")
 
 
+def _whole_items(coded: DataFrame, items: DataFrame, below: int) -> DataFrame:
+    """Items of fewer than ``below`` words wherever all their words follow each other in a document."""
+    short = items.where(F.size("codes").between(1, below - 1))
+    lengths = sorted(r[0] for r in short.select(F.size("codes")).distinct().collect())
+    found = None
+    for n in lengths:
+        whole = ("1" * n,)
+        listed = _seeded(short.where(F.size("codes") == n), whole, "item")
+        hits = join_listed(_seeded(coded, whole, "doc"), listed, "seed", "inner")
+        rows = hits.groupBy("doc_id", "item_id").agg(F.min("doc_at").alias("at")).select(
+            "doc_id", "item_id", F.lit(n).alias("matches"), F.lit(n).alias("item_words"), "at")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
 def _agree(at: Column, i: Column) -> Column:
     """Does word ``i`` of the item stand in the document, if the item starts at its word ``at``?"""
     word = F.get("doc_codes", F.greatest(at + i, F.lit(0)))
@@ -89,12 +107,10 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]
     ``least_share`` of ``least_words`` or more of its words in a row stand in the document in their order,
     however long the rest of the item is; a shorter item counts as a whole. A few words may be added or left out
     between them. ``matches`` counts the item's words at the best place, ``at`` is the document's word
-    where the item starts or would start. Items with fewer words than a mask are too short to tell from chance and find
-    nothing, like NULL and empty texts. Repeated rows of an id count as one document; rows
+    where the item starts or would start. Items with fewer words than the shortest mask are found where all their
+    words follow each other. NULL and empty texts find nothing. Repeated rows of an id count as one document; rows
     without an id are left out, as nothing could name them.
     """
-    if len({len(m) for m in masks}) != 1:
-        raise ValueError("masks must have the same length")
     out = new_run_dir(docs.sparkSession, "decontamination")
     items = write_table(benchmark.where(F.col("item_id").isNotNull()).select(
         F.col("item_id").alias("id"), word_codes(F.col("text")).alias("codes")), f"{out}/items")
@@ -119,12 +135,14 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]
     agree = F.transform(words, lambda i: F.exists("places", lambda at: _agree(at, i)).cast("int"))
     best = F.array_max(F.transform("places", lambda at: F.struct(
         F.size(F.filter(words, lambda i: _agree(at, i))).alias("words"), at.alias("at"))))
-    return (found.join(places, "doc_id").join(wanted, "item_id")
+    long = (found.join(places, "doc_id").join(wanted, "item_id")
             .where(_has_passage(agree, least_share, least_words))
             .select("doc_id", "item_id", F.size(F.filter(agree, lambda a: a == 1)).alias("matches"),
                     F.size("item_codes").alias("item_words"), best["at"].alias("at"))
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("matches", "item_words", "at")).alias("best"))
             .select("doc_id", "item_id", "best.*"))
+    whole = _whole_items(coded, items, min(map(len, masks)))
+    return long if whole is None else long.unionByName(whole)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,

@@ -89,12 +89,24 @@ def balance(docs: DataFrame, targets: DataFrame, most: int = MOST_COPIES, precis
             return state.drop("low", "high", "done")
 
 
-def _turn(doc_id: Column, part: Column) -> Column:
-    """A document's place in the draw for one more copy; likelier documents come earlier."""
-    even = (F.shiftrightunsigned(F.xxhash64(doc_id), 11) + 1) / F.lit(float(1 << 53))
+def _turn(part: Column) -> Column:
+    """A document's place in the draw for one more copy; likelier documents come earlier.
+
+    Only rows with the same id and text share a place.
+    """
+    even = (F.shiftrightunsigned(F.xxhash64("doc_id", "digest"), 11) + 1) / F.lit(float(1 << 53))
     return F.when(part > 0, even / part)
 
 
+def _passed_over(fits: DataFrame, stuck: DataFrame) -> DataFrame:
+    """(no, skip): the last place before the next rows that fit together, or the last of all if none do."""
+    places = (join_listed(fits, stuck, "no", "inner").groupBy("no", "left", "turn")
+              .agg(F.sum("size").alias("words")).transform(checkpointed))
+    next_ = places.groupBy("no").agg(F.min(F.when(F.col("words") <= F.col("left"), F.col("turn"))).alias("next"))
+    return (places.join(next_, "no").where(F.col("next").isNull() | (F.col("turn") < F.col("next")))
+            .groupBy("no").agg(F.max("turn").alias("skip")))
+
+
 def _draw(docs: DataFrame, sources: DataFrame, tolerance: float) -> DataFrame:
     """``sources`` with ``draws``: which documents get one more copy, as (after, upto, largest).
 
@@ -127,13 +139,19 @@ def _draw(docs: DataFrame, sources: DataFrame, tolerance: float) -> DataFrame:
                   .groupBy("no").agg(F.max("upto").alias("more_words"), F.max("turn").alias("more_last")))
         taken = full.join(within, "no", "left").select(
             "no", F.coalesce("more_words", "words", F.lit(0)).alias("words"),
-            F.coalesce("more_last", "last").alias("last"))
-        # Every pass takes a document at least: the first that fits always does.
+            F.coalesce("more_last", "last").alias("last")).transform(checkpointed)
+        # Rows that share a place are taken together. Where the first ones exceed the words left, though each
+        # row fits, the pass takes nothing and the next one starts behind them.
+        stuck = taken.where(F.col("last").isNull()).select("no")
+        if stuck.limit(1).count():
+            taken = taken.join(_passed_over(fits, stuck), "no", "left")
+        else:
+            taken = taken.withColumn("skip", F.lit(None).cast("double"))
         state = state.join(taken, "no", "left").select(
             *sources.drop("left").columns, (F.col("left") - F.coalesce("words", F.lit(0))).alias("left"),
             F.when(F.col("last").isNull(), F.col("draws")).otherwise(F.array_append("draws", F.struct(
                 F.col("after"), F.col("last").alias("upto"), F.col("left").alias("largest")))).alias("draws"),
-            F.coalesce("last", "after").alias("after")).transform(checkpointed)
+            F.coalesce("last", "skip", "after").alias("after")).transform(checkpointed)
 
 
 def _drawn(turn: Column, size: Column) -> Column:
@@ -141,11 +159,16 @@ def _drawn(turn: Column, size: Column) -> Column:
 
 
 def _nearest(docs: DataFrame, state: DataFrame, tolerance: float) -> DataFrame:
-    """Where all documents that were not drawn exceed the words left, adds the one that comes closest to them."""
+    """Where all documents that were not drawn exceed the words left, adds the one that comes closest to them.
+
+    Rows that share a place count together.
+    """
     open_ = state.where(F.col("left") > tolerance * F.col("target")).select("no", "left", "draws")
     best = (join_listed(docs, open_, "no", "inner")
             .where((F.col("size") < 2 * F.col("left")) & (F.col("size") > 0) & ~_drawn(F.col("turn"), F.col("size")))
-            .groupBy("no").agg(F.min(F.struct("size", "turn")).alias("best")))
+            .groupBy("no", "left", "turn").agg(F.sum("size").alias("words"), F.max("size").alias("size"))
+            .where(F.col("words") < 2 * F.col("left"))
+            .groupBy("no").agg(F.min(F.struct("words", "turn", "size")).alias("best")))
     single = F.struct((F.col("best.turn") * (1 - 1e-15)).alias("after"), F.col("best.turn").alias("upto"),
                       F.col("best.size").cast("double").alias("largest"))
     return state.join(best, "no", "left").withColumn(
@@ -155,22 +178,22 @@ def _nearest(docs: DataFrame, state: DataFrame, tolerance: float) -> DataFrame:
 def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES,
                 tolerance: float = 1e-3) -> DataFrame:
     """One row for each source: (source, source_size, target, tilt, draws), for documents
-    (doc_id, source, size, prior).
+    (doc_id, source, size, prior, digest).
 
     ``prior`` is a document's rate before balancing; equal priors give every document of a source the
-    same rate. Reruns give the same plan. Rows with equal ids are drawn together; rows without an id
-    are, too. Sources without any words have target 0.
+    same rate. Reruns give the same plan. Rows with equal ids and digests (hashes of the text) are
+    drawn together. Sources without any words have target 0.
     """
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most)
     out = new_run_dir(docs.sparkSession, "mixing")
     named = targets.select("no", F.col("source").alias("named"))
     same = F.col("source").eqNullSafe(F.col("named"))
-    docs = join_listed(docs, named, same, "inner").select("no", "doc_id", "size", "prior")
+    docs = join_listed(docs, named, same, "inner").select("no", "doc_id", "size", "prior", "digest")
     tilted = balance(docs, targets, most)
     rate = _rate(F.col("prior"), F.col("tilt"), most)
     rated = write_table(join_listed(docs, tilted.select("no", "tilt"), "no", "inner").select(
-        "no", "size", F.floor(rate).alias("whole"), _turn(F.col("doc_id"), rate - F.floor(rate)).alias("turn")),
+        "no", "size", F.floor(rate).alias("whole"), _turn(rate - F.floor(rate)).alias("turn")),
         f"{out}/rated")
     given = rated.groupBy("no").agg(F.sum(F.col("size") * F.col("whole")).alias("given"))
     rest = tilted.join(given, "no").withColumn("left", F.col("target") - F.col("given")).drop("given")
@@ -179,18 +202,19 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, most: int = MOST_COPIES) -> DataFrame:
-    """``docs`` (doc_id, source, size, prior and any other columns) with source_size, target and ``copies``."""
+    """``docs`` (doc_id, source, size, prior, digest and any other columns) with source_size, target and ``copies``."""
     plan = plan.withColumnRenamed("source", "__source")
     rate = _rate(F.col("prior"), F.col("tilt"), most)
-    turn = _turn(F.col("doc_id"), rate - F.floor(rate))
+    turn = _turn(rate - F.floor(rate))
     return (join_listed(docs, plan, F.col("source").eqNullSafe(F.col("__source")), "inner")
             .withColumn("copies", (F.floor(rate) + F.coalesce(_drawn(turn, F.col("size")), F.lit(False)).cast("int")).cast("int"))
             .drop("__source", "tilt", "draws"))
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size, prior) of documents with a text; all priors are 1."""
-    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("prior"))
+    """(doc_id, source, size, prior, digest) of documents with a text; all priors are 1."""
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("prior"),
+                       F.xxhash64("text").alias("digest"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -198,6 +222,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     out = new_run_dir(docs.sparkSession, "mixing")
     plan = mixing_plan(write_table(sized(docs), f"{out}/sizes"), weights, most)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(row, "doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("prior"))
+    rows = docs.select(row, "doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("prior"),
+                       F.xxhash64("text").alias("digest"))
     return (with_copies(rows, plan, most).where(F.col("copies") > 0)
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

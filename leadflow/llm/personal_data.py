@@ -24,6 +24,8 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBERS = re.compile(r"[+(]?[0-9][0-9 ()./+-]*")
 DIGIT = re.compile(r"[0-9]+")
+LETTER = re.compile(r"[A-Za-z]")
+EXTENSION = re.compile(r"(?:x|ext)[. ]{0,2}[0-9]", re.IGNORECASE)
 HAS_DIGIT = bytes(1 if 48 <= b < 58 else 0 for b in range(256))
 #: Fewer digits than any phone, card or IP number that the model is to find.
 LEAST_DIGITS = 8
@@ -76,16 +78,29 @@ def _rest(text: str, fixed: list[Span], weights: np.ndarray) -> list[Span]:
             start = max(start, taken[i][1])
             i += 1
         for a, b in [*cuts, (start, stop)]:
-            part = text[a:b].rstrip(" ()./+-")
-            if sum(map(len, DIGIT.findall(part))) < LEAST_DIGITS or _inside_word(text, a, a + len(part)):
+            a, b = _without_codes(text, a, a + len(text[a:b].rstrip(" ()./+-")))
+            part = text[a:b]
+            if sum(map(len, DIGIT.findall(part))) < LEAST_DIGITS:
                 continue
             spans += [(kind, a + s, a + e, False) for s, e, kind in find_spans(part, weights)]
     return spans
 
 
-def _inside_word(text: str, start: int, stop: int) -> bool:
-    """Digits that touch a letter belong to a code, not to a number."""
-    return text[start - 1:start].isalpha() or text[stop:stop + 1].isalpha()
+def _without_codes(text: str, start: int, stop: int) -> tuple[int, int]:
+    """The stretch without a first or last group of digits that touches a letter, as in B2 or 2nd.
+
+    Only A-Z count, as other scripts write numbers without a blank; an extension after the number does not count.
+    """
+    if LETTER.match(text, start - 1) and start and (group := DIGIT.match(text, start)):
+        start = min(stop, group.end())
+        while start < stop and text[start] in " )./-":
+            start += 1
+    if LETTER.match(text, stop) and not EXTENSION.match(text, stop):
+        while stop > start and text[stop - 1] in "0123456789":
+            stop -= 1
+        while stop > start and text[stop - 1] in " ()./+-":
+            stop -= 1
+    return start, stop
 
 
 def personal_spans(text: str, weights: np.ndarray) -> list[Span]:

@@ -147,8 +147,14 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
                         least_share: float = LEAST_SHARE, most: int = MOST_BROADCAST_ROWS) -> DataFrame:
-    """The documents in which no benchmark item is found."""
-    found = write_table(find_benchmark(docs, benchmark, masks, least_share).select("doc_id").distinct(),
-                        f"{new_run_dir(docs.sparkSession, 'decontamination')}/found")
-    kept = join_listed(docs, found, "doc_id", "left_anti", most)
+    """The documents in which no benchmark item is found.
+
+    Rows and items are told apart by keys of their own, so those without an id count like any others.
+    """
+    out, key = new_run_dir(docs.sparkSession, "decontamination"), F.monotonically_increasing_id()
+    keyed = write_table(docs.withColumn("__row", key), f"{out}/keyed")
+    items = write_table(benchmark.select(key.alias("item_id"), "text"), f"{out}/keyed_items")
+    found = find_benchmark(keyed.select(F.col("__row").alias("doc_id"), "text"), items, masks, least_share)
+    found = write_table(found.select(F.col("doc_id").alias("__row")).distinct(), f"{out}/found")
+    kept = join_listed(keyed, found, "__row", "left_anti", most)
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

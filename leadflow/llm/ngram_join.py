@@ -212,9 +212,18 @@ def _links(distinct: DataFrame, percent: int, block_docs: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> DataFrame:
-    """The documents without near duplicates: of each component, the one with the smallest id stays."""
-    spark = docs.sparkSession
-    found = near_duplicates(docs, n, percent)
-    extra = write_table(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(),
-                        f"{new_run_dir(spark, 'near_duplicates')}/extra")
-    return docs.join(extra, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents without near duplicates: of each component, one row with the smallest id stays.
+
+    Rows are told apart by a key of their own, so repeated rows and rows without an id are compared like any others.
+    """
+    out = new_run_dir(docs.sparkSession, "near_duplicates")
+    keyed = write_table(docs.withColumn("__row", F.monotonically_increasing_id()), f"{out}/keyed")
+    found = near_duplicates(keyed, n, percent, id_col="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    # Only components of several rows are looked at again.
+    copied = write_table(found.where(F.col("__row") != F.col("component_id")), f"{out}/copied")
+    first = copied.select(F.col("component_id").alias("__row"), "component_id").distinct()
+    members = keyed.select("__row", "doc_id").join(copied.unionByName(first), "__row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("kept")).select(F.col("kept.__row").alias("__row"))
+    extra = write_table(members.select("__row").join(kept, "__row", "left_anti"), f"{out}/extra")
+    return keyed.join(extra, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

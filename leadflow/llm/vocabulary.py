@@ -21,6 +21,12 @@ def tokenizer_spec(path: str) -> str:
         return f.read()
 
 
+def model_content(path: str) -> bytes:
+    """Content of a sentence-piece model file; shipped with a job like a tokenizer file."""
+    with open(path, "rb") as f:
+        return f.read()
+
+
 def default_path(name: str) -> str:
     """A file of the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

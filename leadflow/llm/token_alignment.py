@@ -32,6 +32,8 @@ from leadflow.llm.vocabulary import Memory
 
 #: A stretch starts at a space or line feed after another character; further white space stays with what follows it.
 STRETCH = regex.compile(r"[ \n][^ \n]*(?:(?<=[\s\x1c-\x1f\x85])[ \n][^ \n]*)*")
+#: New stretches that are aligned together; bounds the memory for their bytes.
+AT_ONCE = 8192
 #: More than any vocabulary has; a pair of ids is one number, first * PAIR + second.
 PAIR = 1 << 31
 #: Pairs that every executor gets at once, the most frequent ones; rarer ones are joined.
@@ -78,7 +80,7 @@ def link_tokens(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, n
     Returns the starts of each A token's links, the B tokens linked, and each A token's group.
     """
     a_starts, b_starts = at.starts(a_sizes), at.starts(b_sizes)
-    every_byte = np.arange(a_starts[-1])
+    every_byte = np.arange(a_starts[-1], dtype=np.int32)
     starts, cols = multiply(a_starts, every_byte, *transposed(b_starts, every_byte, len(every_byte)))
     common = np.intersect1d(a_starts[1:], b_starts[1:], assume_unique=True)
     return starts, cols, np.searchsorted(common, a_starts[:-1], side="right")
@@ -133,7 +135,8 @@ class Aligner:
                 == text.encode())
 
     def _align(self, strings: list[str]) -> None:
-        """Remember, for each string, its A ids, B ids, links of each A token and whether it joins the one before.
+        """Remember for each string, in one record of 32-bit numbers: how many A tokens it has, their ids, their
+        links (times two, plus one if the token joins the one before), and the B ids.
 
         None stands for a string that one of the tokenizers doesn't keep byte by byte.
         """
@@ -144,15 +147,17 @@ class Aligner:
             strings, a, b = ([v for v, ok in zip(values, kept) if ok] for values in (strings, a, b))
         a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int32) for ids in (a, b))
         starts, _, group = link_tokens(self.a_sizes[a_ids], self.b_sizes[b_ids])
-        joined = np.zeros(len(a_ids), np.int8)
-        joined[1:] = group[1:] == group[:-1]
-        tables = [a_ids.tobytes(), b_ids.tobytes(), np.diff(starts).astype(np.int32).tobytes(), joined.tobytes()]
-        i = j = 0
-        for s, x, y in zip(strings, a, b):
-            m, n = i + len(x), j + len(y)
-            self.memory.young[s] = (tables[0][4 * i:4 * m], tables[1][4 * j:4 * n], tables[2][4 * i:4 * m],
-                                    tables[3][i:m])
-            i, j = m, n
+        linked = 2 * np.diff(starts).astype(np.int32)
+        linked[1:] += group[1:] == group[:-1]
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
+        record = at.starts(1 + 2 * n_a + n_b)
+        table = np.empty(record[-1], np.int32)
+        table[record[:-1]] = n_a
+        a_at = np.arange(len(a_ids)) + np.repeat(record[:-1] + 1 - at.starts(n_a)[:-1], n_a)
+        table[a_at], table[a_at + np.repeat(n_a, n_a)] = a_ids, linked
+        table[np.arange(len(b_ids)) + np.repeat(record[:-1] + 1 + 2 * n_a - at.starts(n_b)[:-1], n_b)] = b_ids
+        data, edges = table.tobytes(), (4 * record).tolist()
+        self.memory.young.update((s, data[i:j]) for s, i, j in zip(strings, edges[:-1], edges[1:]))
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, ...]:
         """All texts' tokens one after another: A ids, B ids, links of each A token, joins; and the texts' starts
@@ -161,27 +166,32 @@ class Aligner:
         counts = [len(c) if t else 0 for c, t in zip(cut, texts)]
         codes = pa.array(chain.from_iterable(c for c, t in zip(cut, texts) if t), pa.string()).dictionary_encode()
         distinct = codes.dictionary.to_pylist()
-        if new := self.memory.missing(distinct):
-            self._align(new)
+        new = self.memory.missing(distinct)
+        for i in range(0, len(new), AT_ONCE):
+            self._align(new[i:i + AT_ONCE])
         known = [self.memory.young[s] for s in distinct]
         order, begin = codes.indices.to_numpy().astype(np.int64), at.starts(np.array(counts, np.int64))
         lost = at.per_text(np.array([k is None for k in known], np.int64)[order], begin) > 0
         order = order[np.repeat(~lost, counts)]
         begin = at.starts(np.where(lost, 0, counts))
-        tables = [b"".join(k[c] for k in known if k) for c in range(4)]
-        a_size, b_size = (np.array([len(k[c]) // 4 if k else 0 for k in known], np.int64) for c in (0, 1))
-        a_at, a_starts = _places(a_size, order, begin)
-        b_at, b_starts = _places(b_size, order, begin)
-        return (np.frombuffer(tables[0], np.int32)[a_at], np.frombuffer(tables[1], np.int32)[b_at],
-                np.frombuffer(tables[2], np.int32)[a_at], np.frombuffer(tables[3], np.int8)[a_at] > 0,
-                a_starts, b_starts)
-
-
-def _places(sizes: np.ndarray, order: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        table = np.frombuffer(b"".join(k for k in known if k), np.int32)
+        at_record = at.starts(np.array([len(k) // 4 if k else 0 for k in known], np.int64))
+        n_a = np.zeros(len(known), np.int64)
+        full = np.flatnonzero(np.diff(at_record))
+        n_a[full] = table[at_record[full]]
+        n_b = np.maximum(np.diff(at_record) - 1 - 2 * n_a, 0)
+        a_at, a_starts = _places(at_record[:-1] + 1, n_a, order, begin)
+        b_at, b_starts = _places(at_record[:-1] + 1 + 2 * n_a, n_b, order, begin)
+        linked = table[a_at + np.repeat(n_a[order], n_a[order])]
+        return table[a_at], table[b_at], linked >> 1, linked & 1 > 0, a_starts, b_starts
+
+
+def _places(first: np.ndarray, sizes: np.ndarray, order: np.ndarray, begin: np.ndarray
+            ) -> tuple[np.ndarray, np.ndarray]:
     """Where to take the items of each stretch in ``order`` from, and where each text's items start."""
     counts = sizes[order]
     at_stretch = at.starts(counts)
-    places = np.arange(at_stretch[-1]) + np.repeat(at.starts(sizes)[order] - at_stretch[:-1], counts)
+    places = np.arange(at_stretch[-1]) + np.repeat(first[order] - at_stretch[:-1], counts)
     return places, at_stretch[begin]
 
 

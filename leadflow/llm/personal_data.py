@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import re
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from leadflow.llm.span_model import find_spans, luhn, train
+from leadflow.llm.span_model import BestLabels, find_spans, luhn, train
 from leadflow.llm.spans import Span, find_in_texts
 
 KINDS = ("email", "ip", "card", "phone")
@@ -20,7 +19,7 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match can only start where a run of digits does, which keeps long runs linear.
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
-CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
+CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")  # possessive: long runs leave no way back to store
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBERS = re.compile(r"[+(]?[0-9][0-9 ()./+-]*")
 DIGIT = re.compile(r"[0-9]+")
@@ -64,7 +63,7 @@ def _ips(text: str) -> list[Span]:
     return [("ip", *m.span(), True) for m in IP.finditer(text) if all(small(p) for p in m[0].split("."))]
 
 
-def _rest(text: str, fixed: list[Span], weights: np.ndarray) -> list[Span]:
+def _rest(text: str, fixed: list[Span], labels: BestLabels) -> list[Span]:
     """Spans that the model finds in stretches of digits outside the fixed ones."""
     taken, spans, k = sorted((s, e) for _, s, e, _ in fixed), [], 0
     for m in NUMBERS.finditer(text):
@@ -82,7 +81,7 @@ def _rest(text: str, fixed: list[Span], weights: np.ndarray) -> list[Span]:
             part = text[a:b]
             if sum(map(len, DIGIT.findall(part))) < LEAST_DIGITS:
                 continue
-            spans += [(kind, a + s, a + e, False) for s, e, kind in find_spans(part, weights)]
+            spans += [(kind, a + s, a + e, False) for s, e, kind in find_spans(part, labels)]
     return spans
 
 
@@ -103,11 +102,11 @@ def _without_codes(text: str, start: int, stop: int) -> tuple[int, int]:
     return start, stop
 
 
-def personal_spans(text: str, weights: np.ndarray) -> list[Span]:
+def personal_spans(text: str, labels: BestLabels) -> list[Span]:
     spans = _emails(text)
     if 1 in text.encode("ascii", "replace").translate(HAS_DIGIT):
         spans += _ips(text) + _cards(text) + (_phones(text) if "+" in text else [])
-        spans += _rest(text, spans, weights)
+        spans += _rest(text, spans, labels)
     return spans
 
 
@@ -120,6 +119,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     weights = train()
 
     def finder():
-        return lambda text: personal_spans(text, weights)
+        labels = BestLabels(weights)
+        return lambda text: personal_spans(text, labels)
 
     return find_in_texts(docs, finder, id_col, text_col)

@@ -21,7 +21,6 @@ from leadflow.llm import arrow_text as at
 # text, by n-gram length. A header that a short text repeats once stays below it.
 NGRAM_LIMITS = {5: 0.20, 7: 0.20, 10: 0.20}
 LINE_LIMIT = 0.20
-SYMBOL_LIMIT = 0.10
 MIN_WORDS = 50
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -131,9 +130,9 @@ def base_failed():
 
 
 def is_kept():
-    """Passes the base rules and stays under every repetition and symbol limit."""
+    """Passes the base rules and stays under every repetition limit."""
     q = F.col("quality")
-    ok = ~base_failed() & (q.n_symbols <= SYMBOL_LIMIT * q.n_words) & (q.line_chars <= LINE_LIMIT * q.word_chars)
+    ok = ~base_failed() & (q.line_chars <= LINE_LIMIT * q.word_chars)
     for n, limit in NGRAM_LIMITS.items():
         ok &= q[f"chars_{n}"] <= limit * q.word_chars
     return ok

@@ -27,6 +27,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 GITHUB = re.compile(r"gh[pousr]_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
 NPM = re.compile(r"npm_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
 JWT = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
+JWT_PART = re.compile(r"[A-Za-z0-9_-]+")
 PRIVATE_KEY = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
 
 # Lower-case words with the pattern they call for; ``assign`` words start the match itself.
@@ -102,6 +103,8 @@ def secret_spans(text: str) -> list[Span]:
             done[kind] = m.end()  # a match that fails its check is not tried again from inside
             if valid(m):
                 spans.append((kind, start, m.end(), kind in ("assign", "access")))
+        elif kind == "jwt":
+            done[kind] = JWT_PART.match(text, start).end()  # what follows the part fails every hit in it
     digits = plain.translate(IS_HEX)
     start = digits.find(b"x" * LEAST_HEX)
     while start >= 0:

@@ -20,6 +20,7 @@ import numpy as np
 LABELS = ("other", "ip", "card", "phone")
 LONGEST = 16       # pieces in a segment; a piece is a run of digits or one other character
 FEATURES = 1 << 12
+REMEMBERED = 1 << 15
 PIECE = re.compile(r"[0-9]+|[^0-9]")
 
 # 9 stands for any digit, C for a number with a valid check digit in groups of four, B for 0 to 255.
@@ -49,7 +50,8 @@ def features(segment: str) -> list[int]:
     groups = [len(g) for g in re.findall(r"[0-9]+", segment)]
     shape = re.sub(r"[0-9]+", lambda m: str(len(m[0])), segment)
     separators = "".join(sorted(set(re.sub(r"[0-9]", "", segment))))
-    octets = segment.count(".") == 3 and all(g.isdigit() and int(g) < 256 for g in segment.split("."))
+    octets = segment.count(".") == 3 and all(
+        g.isdigit() and len(g.lstrip("0")) < 4 and int(g[-3:]) < 256 for g in segment.split("."))
     valid = 16 <= len(digits) <= 19 and luhn(digits)
     names = ("any", f"shape {shape}", f"digits {len(digits)}", f"groups {len(groups)}", f"separators {separators}",
              f"octets {octets}", f"check digit {valid}", f"check digit {valid} {separators}",
@@ -88,9 +90,14 @@ def examples(count: int, seed: int) -> list[tuple[str, list[tuple[int, int, str]
     return out
 
 
+def _ends(text: str) -> list[int]:
+    """Ends of the pieces, after a 0."""
+    return [0, *(m.end() for m in PIECE.finditer(text))]
+
+
 def _candidates(text: str) -> tuple[list[int], np.ndarray]:
     """Ends of the pieces, and the features of the segment of each length up to each piece (-1: none)."""
-    ends = [0, *(m.end() for m in PIECE.finditer(text))]
+    ends = _ends(text)
     found = np.full((len(ends), LONGEST + 1, N_FEATURES), -1, np.int32)
     for stop in range(1, len(ends)):
         for n in range(1, min(LONGEST, stop) + 1):
@@ -155,20 +162,42 @@ def train(count: int = 300, rounds: int = 30, rate: float = 0.4, seed: int = 1)
     return weights
 
 
-def find_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, str]]:
+class BestLabels(dict):
+    """For each segment asked for, its best label and the label's score; forgets all when there are too many."""
+
+    def __init__(self, weights: np.ndarray):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, segment: str) -> tuple[float, int]:
+        score = self.weights[:, features(segment)].sum(-1).tolist()
+        first = 0 if PIECE.fullmatch(segment) else 1  # only single pieces may be ``other``
+        found = max((s, label) for label, s in enumerate(score[first:], first))
+        if len(self) > REMEMBERED:
+            self.clear()
+        if len(segment) < 64:
+            self[segment] = found
+        return found
+
+
+def find_spans(text: str, labels: BestLabels) -> list[tuple[int, int, str]]:
     """The likeliest segmentation's spans that are personal data, as (start, end, kind)."""
-    ends, found = _candidates(text)
-    score = _scores(found, weights)
-    best, back = [0.0], [(0, 0)]
+    ends = _ends(text)
+    best, back = [0.0], bytearray(2)  # best scores up to the last pieces; each piece's segment length and label
     for stop in range(1, len(ends)):
-        ways = [(best[stop - n] + s, n, label) for n in range(1, min(LONGEST, stop) + 1)
-                for label, s in enumerate(score[stop, n].tolist())]
+        end, ways = ends[stop], []
+        closes = text[end - 1].isdigit()
+        for n in range(1, min(LONGEST, stop) + 1):
+            start = ends[stop - n]
+            if n == 1 or (closes and text[start] in "+(0123456789"):
+                score, label = labels[text[start:end]]
+                ways.append((best[-n] + score, n, label))
         value, n, label = max(ways)
-        best.append(value)
-        back.append((n, label))
+        best = [*best[-LONGEST + 1:], value]
+        back += bytes((n, label))
     spans, stop = [], len(ends) - 1
     while stop:
-        n, label = back[stop]
+        n, label = back[2 * stop:2 * stop + 2]
         if label:
             spans.append((ends[stop - n], ends[stop], LABELS[label]))
         stop -= n

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadflow.llm import arrow_text as at
-from leadflow.llm.vocabulary import Memory
+from leadflow.llm.vocabulary import Memory, byte_characters
 
 #: A stretch starts at a space or line feed after another character; further white space stays with what follows it.
 STRETCH = regex.compile(r"[ \n][^ \n]*(?:(?<=[\s\x1c-\x1f\x85])[ \n][^ \n]*)*")
@@ -88,13 +88,6 @@ def link_tokens(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, n
 
 # --- tokenizers ---
 
-def byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else one above 255."""
-    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printed]
-    return {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def _piece_bytes(piece: str) -> bytes:
     if regex.fullmatch("<0x[0-9A-F]{2}>", piece):
         return bytes([int(piece[3:5], 16)])

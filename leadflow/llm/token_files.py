@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm import arrow_text as at
-from leadflow.llm.vocabulary import Memory, encode_apart, load
+from leadflow.llm.vocabulary import Memory, byte_characters, encode_apart, load
 
 FORMAT = {
     "parquet.enable.dictionary": "true",
@@ -48,6 +49,52 @@ def _memory(spec: str) -> Memory:
     return Memory()
 
 
+#: Marks that often end a word and are tokens apart from its letters.
+END_MARKS = ".,;:!?"
+#: Letters that all Unicode versions in use class alike come before this character.
+SETTLED = "\u0500"
+
+
+@lru_cache(maxsize=2)
+def _letters_as_bytes(spec: str) -> dict[int, str] | None:
+    """Characters that stand for the bytes of a word's letters before they are merged, if the tokenizer works so.
+
+    Proven by trying: the word has to be the one piece that this gives, and marks after it have to be pieces apart.
+    """
+    t, alphabet = load(spec), {byte: c for c, byte in byte_characters().items()}
+    for word in ("aZ", "Éñßжω"):
+        plain = t.normalizer.normalize_str(word) if t.normalizer else word
+        piece = plain.encode().decode("latin-1").translate(alphabet)
+        for mark in END_MARKS:
+            if [p for p, _ in t.pre_tokenizer.pre_tokenize_str(plain + mark)] != [piece, mark]:
+                return None
+    return alphabet
+
+
+def _encode_words(spec: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``encode_apart``, with a shorter way for words of letters of any script and a mark after them."""
+    alphabet = _letters_as_bytes(spec)
+    if alphabet is None:
+        return encode_apart(spec, words)
+    t = load(spec)
+    merge = t.model.tokenize
+    marks = {m: [x.id for x in merge(m)] for m in END_MARKS} | {"": []}
+    ends = [w[-1] if w[-1] in marks else "" for w in words]
+    letters = [w[:-1] if end else w for w, end in zip(words, ends)]
+    letters = [w if w.isalpha() and max(w) < SETTLED else "-" for w in letters]
+    plain = " ".join(letters)
+    plain = (t.normalizer.normalize_str(plain) if t.normalizer else plain)
+    pieces = plain.encode().decode("latin-1").translate(alphabet | {32: " "}).split(" ")
+    direct = [w.isalpha() for w in plain.split(" ")]
+    found, counts = encode_apart(spec, [w for w, is_word in zip(words, direct) if not is_word])
+    edges = at.starts(counts)
+    rest = (found[i:j].tolist() for i, j in zip(edges[:-1], edges[1:]))
+    ids = [[x.id for x in merge(piece)] + marks[end] if is_word else next(rest)
+           for piece, end, is_word in zip(pieces, ends, direct)]
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())), sizes
+
+
 def encode(texts: pa.Array, spec: str, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and where each text's start; ``end_id`` follows each text."""
     if not _words_apart(spec):
@@ -60,7 +107,7 @@ def encode(texts: pa.Array, spec: str, end_id: int | None = None) -> tuple[np.nd
     distinct = words.dictionary.to_pylist()
     memory = _memory(spec)
     if new := memory.missing(distinct):
-        ids, counts = encode_apart(spec, new)
+        ids, counts = _encode_words(spec, new)
         data, ends = ids.tobytes(), at.starts(counts * 4)
         memory.young.update((w, data[a:b]) for w, a, b in zip(new, ends[:-1].tolist(), ends[1:].tolist()))
     known = [memory.young[w] for w in distinct]

@@ -34,6 +34,9 @@ from leadflow.llm.vocabulary import Memory, byte_characters
 STRETCH = regex.compile(r"[ \n][^ \n]*(?:(?<=[\s\x1c-\x1f\x85])[ \n][^ \n]*)*")
 #: New stretches that are aligned together; bounds the memory for their bytes.
 AT_ONCE = 8192
+#: Text and tokens that a task works on at once.
+SLICE_BYTES = 1 << 19
+SLICE_TOKENS = 1 << 18
 #: More than any vocabulary has; a pair of ids is one number, first * PAIR + second.
 PAIR = 1 << 31
 #: Pairs that every executor gets at once, the most frequent ones; rarer ones are joined.
@@ -212,7 +215,7 @@ def align_tokenizers(docs: DataFrame, spec: str, model: bytes, id_col: str = "do
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         aligner = _aligner(spec, model)
-        for batch in at.text_slices(batches):
+        for batch in at.text_slices(batches, budget=SLICE_BYTES):
             a, b, linked, joined, a_starts, b_starts = aligner.align(at.plain(batch.column("text")).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"),
@@ -267,8 +270,17 @@ def links(batch: pa.RecordBatch, same_group: bool = False) -> tuple[np.ndarray,
     return row, token - found.a_starts[row], b_token - found.b_starts[row]
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of aligned rows by their number of tokens; a row is never cut."""
     for batch in batches:
+        part = np.cumsum(pc.list_value_length(batch.column("a_ids")).to_numpy()) // SLICE_TOKENS
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(i, j - i) for i, j in zip(edges[:-1], edges[1:]) if j > i)
+    pa.default_memory_pool().release_unused()
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         found = _Links(batch)
         pairs, code = np.unique(found.pairs(), return_inverse=True)
         # Once for each row that has the pair linked.
@@ -289,7 +301,7 @@ def _described(known: tuple[np.ndarray, np.ndarray, np.ndarray]):
     pairs, counts, best = known
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = _Links(batch)
             codes = found.pairs()
             place = np.minimum(np.searchsorted(pairs, codes), max(0, len(pairs) - 1))

@@ -120,7 +120,8 @@ def encode(texts: pa.Array, spec: str, end_id: int | None = None) -> tuple[np.nd
     offsets = offsets + np.arange(len(offsets))
     counts = sizes[order]
     begin = at.starts(counts)
-    ids = table[np.arange(begin[-1]) + np.repeat(at.starts(sizes)[order] - begin[:-1], counts)]
+    # A slice has fewer than 2^31 ids; half the width halves the work on these long arrays.
+    ids = table[np.arange(begin[-1], dtype=np.int32) + np.repeat((at.starts(sizes)[order] - begin[:-1]).astype(np.int32), counts)]
     return ids, begin[offsets]
 
 

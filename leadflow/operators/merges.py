@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.ordering import last_before, running_sum
 from leadflow.sources.tables import checkpointed
 from leadflow.functions.expressions import SEGMENTS, as_instant, in_set, stable_id, ts_lit
+from leadflow.operators.phone_holders import settle
 from leadflow.sources.schemas import LEADS, columns
 
 LEAD_CHANGE_COLUMNS = ["first_name", "last_name", "email", "phone", "goals", "source",
@@ -239,64 +239,9 @@ def validate_lead_changes(changes: DataFrame, leads: DataFrame) -> DataFrame:
     return j.select("_seq", reason.alias("reject_reason"))
 
 
-def _phone_patch_acceptance(patches: DataFrame, leads: DataFrame,
-                            bucket_size: int = 1 << 16) -> DataFrame:
-    """(_seq, accepted) for patches that set a phone, replaying the 'phone taken' rule in order.
-
-    A patch setting a non-NULL phone is refused when another lead of the
-    segment holds that phone at that moment; whether earlier patches were
-    accepted decides who holds what. The acceptance flags are found as the
-    fixed point of one vectorised pass: holders at each patch's moment are the
-    pre-batch count for the phone plus a running sum of +1/-1 moves by earlier
-    accepted patches. A patch depends only on earlier ones, so the fixed point
-    is the in-order result, reached in at most (chain length + 1) passes.
-    Running values are computed per arrival-order bucket of ``bucket_size``,
-    so a phone or a lead with a huge number of patches is spread over tasks.
-    """
-    p = patches.select("_seq", F.col("lead_id").alias("lead"), "segment", F.col("phone").alias("new"))
-    named = p.select(F.col("lead").alias("id")).distinct()
-    original = (leads.select("id", "segment", "phone").join(named, "id", "left_semi")
-                .select(F.col("id").alias("lead"), "segment", F.col("phone").alias("orig")))
-    p = p.join(original, ["lead", "segment"], "left").transform(checkpointed)
-    wanted = p.where(F.col("new").isNotNull()).select("segment", F.col("new").alias("phone")).distinct()
-    base = (leads.where(F.col("phone").isNotNull()).select("segment", "phone")
-            .join(wanted, ["segment", "phone"], "left_semi")
-            .groupBy("segment", "phone").agg(F.count(F.lit(1)).alias("base"))
-            .select(F.col("segment").alias("__bseg"), F.col("phone").alias("__bphone"), "base"))
-    base = base.transform(checkpointed)
-
-    flags = p.select("_seq", F.lit(True).alias("accepted"))
-    while True:
-        s = p.join(flags, "_seq")
-        # Before: the phone the lead holds just before this patch.
-        s = last_before(s, ["lead"], "_seq",
-                        F.when(F.col("accepted"), F.struct(F.col("new").alias("v"))), "__last", bucket_size)
-        s = s.withColumn("before", F.when(F.col("__last").isNotNull(), F.col("__last")["v"])
-                         .otherwise(F.col("orig")))
-        moves = s.where(F.col("accepted") & ~F.col("before").eqNullSafe(F.col("new")))
-        events = (moves.where(F.col("before").isNotNull())
-                  .select("segment", F.col("before").alias("phone"), "_seq", F.lit(1).alias("kind"),
-                          F.lit(-1).alias("delta"))
-                  .unionByName(moves.where(F.col("new").isNotNull())
-                               .select("segment", F.col("new").alias("phone"), "_seq", F.lit(1).alias("kind"),
-                                       F.lit(1).alias("delta"))))
-        asks = s.where(F.col("new").isNotNull()).select(
-            "segment", F.col("new").alias("phone"), "_seq", F.lit(0).alias("kind"), F.lit(0).alias("delta"))
-        counted = (running_sum(events.unionByName(asks), ["segment", "phone"], ["_seq", "kind"], "delta",
-                               "__moved", bucket_size)
-                   .where(F.col("kind") == 0).select("_seq", "__moved"))
-        judged = (s.join(counted, "_seq", "left")
-                  .join(base, (F.col("segment") == F.col("__bseg")) & (F.col("new") == F.col("__bphone")), "left")
-                  .select("_seq",
-                          (F.col("new").isNull()
-                           | ((F.coalesce(F.col("base"), F.lit(0)) + F.coalesce(F.col("__moved"), F.lit(0))
-                               - F.col("before").eqNullSafe(F.col("new")).cast("int")) <= 0))
-                          .alias("next")))
-        cmp = flags.join(judged, "_seq").transform(checkpointed)
-        changed = cmp.where(F.col("accepted") != F.col("next")).limit(1).count()
-        flags = cmp.select("_seq", F.col("next").alias("accepted"))
-        if changed == 0:
-            return flags
+def _lead_phones(leads: DataFrame) -> DataFrame:
+    """Leads as holders of phones, which are compared within a segment."""
+    return leads.select(F.col("id").alias("holder"), F.col("segment").alias("scope"), "phone")
 
 
 def patch_leads(leads: DataFrame, changes: DataFrame, as_of: str | datetime,
@@ -316,10 +261,11 @@ def patch_leads(leads: DataFrame, changes: DataFrame, as_of: str | datetime,
               .when(seg_reason == "bad_column", F.lit("bad_column")))
     p = p.withColumn("__reason", static)
     valid = p.where(F.col("__reason").isNull())
-    phone_moves = valid.where(in_set(F.col("_set"), "phone"))
-    acceptance = _phone_patch_acceptance(phone_moves, leads, bucket_size=bucket_size)
+    phone_moves = valid.where(in_set(F.col("_set"), "phone")).select(
+        "_seq", F.col("lead_id").alias("holder"), F.col("segment").alias("scope"), "phone")
+    acceptance, _ = settle(_lead_phones(leads), phone_moves, bucket_size=bucket_size)
     judged = (valid.join(acceptance, "_seq", "left")
-              .withColumn("__reason", F.when(F.col("accepted") == F.lit(False), F.lit("phone_taken"))))
+              .withColumn("__reason", F.when(F.col("ok") == F.lit(False), F.lit("phone_taken"))))
     rejects = (p.where(F.col("__reason").isNotNull()).select("_seq", F.col("__reason").alias("reject_reason"))
                .unionByName(judged.where(F.col("__reason").isNotNull())
                             .select("_seq", F.col("__reason").alias("reject_reason"))))
@@ -596,13 +542,7 @@ def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datet
     a lead's holding and later patches of it are refused as unknown. Patches
     and deletes name leads of the starting table.
 
-    The unknowns (which phone patches are accepted, which upserts insert) are
-    found as a fixed point: from a guess, build every lead's holding
-    intervals, recompute each decision from the intervals before its moment,
-    and repeat until nothing changes. Each decision depends only on earlier
-    ones, so the fixed point is the in-order result. Holder counts for the
-    phone check are bucketed running sums; an upsert's target is the
-    smallest id among the intervals of its phone that cover its moment.
+    ``phone_holders.settle`` decides which phone patches are accepted and which lead each upsert goes to.
 
     Returns ``(next_leads, inserting_changes, deleted_ids, rejects)``.
     """
@@ -614,10 +554,10 @@ def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datet
 
     first_delete = (reqs.where((op == "delete") & ok_segment & F.col("lead_id").isNotNull())
                     .join(known, ["lead_id", "segment"])
-                    .groupBy("lead_id").agg(F.min("_seq").alias("__del")))
+                    .groupBy("lead_id").agg(F.min("_seq").alias("__del"), F.first("segment").alias("__segment")))
 
     patches = (reqs.where(op == "patch").join(known, ["lead_id", "segment"], "left")
-               .join(first_delete, "lead_id", "left"))
+               .join(first_delete.select("lead_id", "__del"), "lead_id", "left"))
     static = (F.when(F.col("__reason") == "bad_segment", F.lit("bad_segment"))
               .when(F.col("lead_id").isNull(), F.lit("missing_id"))
               .when(F.col("__known").isNull() | (F.col("__del") < F.col("_seq")), F.lit("unknown_id"))
@@ -628,94 +568,16 @@ def apply_lead_requests(leads: DataFrame, changes: DataFrame, as_of: str | datet
     ups = reqs.where((op == "upsert") & F.col("__reason").isNull())
     keyed = in_set(F.col("_set"), "phone") & F.col("phone").isNotNull() & (F.col("phone") != "")
     ups = ups.withColumn("__key", F.when(keyed, F.col("phone"))).transform(checkpointed)
-    keyed_ups = ups.where(F.col("__key").isNotNull()).select("_seq", "segment", "__key")
     # Upserts without a key always insert; one that names a phone ('' here) holds it.
-    solo = (ups.where(F.col("__key").isNull() & in_set(F.col("_set"), "phone") & F.col("phone").isNotNull())
-            .select("segment", "phone", new_row_id("leads", "lead_changes", as_of, F.col("_seq")).alias("lead"),
-                    F.col("_seq").alias("start"), F.lit(None).cast("long").alias("end")))
-
+    claims = ups.where(in_set(F.col("_set"), "phone") & F.col("phone").isNotNull()).select(
+        "_seq", F.col("segment").alias("scope"), "phone", F.col("__key").isNotNull().alias("asks"),
+        new_row_id("leads", "lead_changes", as_of, F.col("_seq")).alias("new_id"))
     moves = live.where(in_set(F.col("_set"), "phone")).select(
-        "_seq", F.col("lead_id").alias("lead"), "segment", F.col("phone").alias("new"))
-    tracked = (moves.select("lead").unionByName(first_delete.select(F.col("lead_id").alias("lead")))
-               .distinct())
-    originals = leads.select(F.col("id").alias("lead"), "segment", F.col("phone").alias("orig"))
-    tracked_orig = originals.join(tracked, "lead", "left_semi").transform(checkpointed)
-    moves = moves.join(tracked_orig.select("lead", "orig"), "lead", "left").transform(checkpointed)
-    relevant = (keyed_ups.select("segment", F.col("__key").alias("phone"))
-                .unionByName(moves.where(F.col("new").isNotNull()).select("segment", F.col("new").alias("phone")))
-                .distinct())
-    steady = (originals.where(F.col("orig").isNotNull())
-              .join(relevant.select("segment", F.col("phone").alias("orig")), ["segment", "orig"], "left_semi")
-              .join(tracked, "lead", "left_anti")
-              .select("segment", F.col("orig").alias("phone"), "lead", F.lit(-1).cast("long").alias("start"),
-                      F.lit(None).cast("long").alias("end"))).transform(checkpointed)
-    deletes = first_delete.select(F.col("lead_id").alias("lead"), "__del")
-
-    accepted = moves.select("_seq", F.lit(True).alias("ok"))
-    inserts = keyed_ups.select("_seq", F.lit(True).alias("ins"))
-    while True:
-        # Holding intervals of tracked leads: original phone, accepted moves, deletion.
-        points = (tracked_orig.select("lead", "segment", F.lit(-1).cast("long").alias("at"),
-                                      F.col("orig").alias("value"), F.lit(False).alias("gone"))
-                  .unionByName(moves.join(accepted.where("ok"), "_seq")
-                               .select("lead", "segment", F.col("_seq").alias("at"), F.col("new").alias("value"),
-                                       F.lit(False).alias("gone")))
-                  .unionByName(deletes.join(tracked_orig.select("lead", "segment"), "lead")
-                               .select("lead", "segment", F.col("__del").alias("at"),
-                                       F.lit(None).cast("string").alias("value"), F.lit(True).alias("gone"))))
-        nxt_point = F.lead("at").over(Window.partitionBy("lead").orderBy("at"))
-        tracked_iv = (points.withColumn("end", nxt_point)
-                      .where(~F.col("gone") & F.col("value").isNotNull())
-                      .select("segment", F.col("value").alias("phone"), "lead", F.col("at").alias("start"), "end"))
-        inserted_iv = (keyed_ups.join(inserts.where("ins"), "_seq")
-                       .select("segment", F.col("__key").alias("phone"),
-                               new_row_id("leads", "lead_changes", as_of, F.col("_seq")).alias("lead"),
-                               F.col("_seq").alias("start"), F.lit(None).cast("long").alias("end")))
-        # Used twice this round only; the round's inputs are checkpointed, so a cache is enough.
-        intervals = steady.unionByName(tracked_iv).unionByName(inserted_iv).unionByName(solo).persist()
-
-        # Upserts: the smallest current holder of the phone, else insert.
-        covering = (keyed_ups.join(intervals.withColumnRenamed("phone", "__key"), ["segment", "__key"])
-                    .where((F.col("start") < F.col("_seq")) & (F.col("end").isNull() | (F.col("end") > F.col("_seq"))))
-                    .groupBy("_seq").agg(F.min("lead").alias("target")))
-        next_inserts = keyed_ups.join(covering, "_seq", "left").select(
-            "_seq", F.col("target").isNull().alias("ins"), "target")
-
-        # Phone patches: holders of the new phone just before the patch, other than the lead itself.
-        s = last_before(moves.join(accepted, "_seq"), ["lead"], "_seq",
-                        F.when(F.col("ok"), F.struct(F.col("new").alias("v"))), "__last", bucket_size)
-        s = s.withColumn("before", F.when(F.col("__last").isNotNull(), F.col("__last")["v"]).otherwise(F.col("orig")))
-        base = (intervals.where(F.col("start") < 0).groupBy("segment", "phone")
-                .agg(F.count(F.lit(1)).alias("__base")))
-        edges = (intervals.where(F.col("start") >= 0).select("segment", "phone", F.col("start").alias("_seq"),
-                                                             F.lit(1).alias("kind"), F.lit(1).alias("delta"))
-                 .unionByName(intervals.where(F.col("end").isNotNull())
-                              .select("segment", "phone", F.col("end").alias("_seq"), F.lit(1).alias("kind"),
-                                      F.lit(-1).alias("delta"))))
-        asks = s.where(F.col("new").isNotNull()).select("segment", F.col("new").alias("phone"), "_seq",
-                                                        F.lit(0).alias("kind"), F.lit(0).alias("delta"))
-        counted = (running_sum(edges.unionByName(asks), ["segment", "phone"], ["_seq", "kind"], "delta",
-                               "__moved", bucket_size)
-                   .where(F.col("kind") == 0).select("_seq", "__moved"))
-        judged = (s.join(counted, "_seq", "left")
-                  .join(base.select(F.col("segment").alias("__bs"), F.col("phone").alias("__bp"), "__base"),
-                        (F.col("segment") == F.col("__bs")) & (F.col("new") == F.col("__bp")), "left")
-                  .select("_seq", (F.col("new").isNull()
-                                   | ((F.coalesce(F.col("__base"), F.lit(0)) + F.coalesce(F.col("__moved"), F.lit(0))
-                                       - F.col("before").eqNullSafe(F.col("new")).cast("int")) <= 0)).alias("ok")))
-
-        judged = judged.transform(checkpointed)
-        next_inserts = next_inserts.transform(checkpointed)
-        intervals.unpersist()
-        flips = (accepted.join(judged.withColumnRenamed("ok", "ok2"), "_seq")
-                 .where(F.col("ok") != F.col("ok2")).select("_seq")
-                 .unionByName(inserts.join(next_inserts.withColumnRenamed("ins", "ins2"), "_seq")
-                              .where(F.col("ins") != F.col("ins2")).select("_seq")))
-        changed = flips.limit(1).count()
-        accepted, inserts = judged, next_inserts.select("_seq", "ins")
-        if changed == 0:
-            targets = next_inserts
-            break
+        "_seq", F.col("lead_id").alias("holder"), F.col("segment").alias("scope"), "phone")
+    leaves = first_delete.select(F.col("__del").alias("_seq"), F.col("lead_id").alias("holder"),
+                                 F.col("__segment").alias("scope"))
+    accepted, targets = settle(_lead_phones(leads), moves, leaves, claims, bucket_size)
+    accepted, targets = accepted.transform(checkpointed), targets.withColumnRenamed("inserts", "ins").transform(checkpointed)
 
     # Apply: every accepted request folded onto the lead it lands on.
     taken = accepted.where(~F.col("ok")).select("_seq", F.lit("phone_taken").alias("__taken"))

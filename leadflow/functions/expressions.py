@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # White space removed from both ends of an inbound SMS body: Unicode space
-# separators, line and paragraph separators, ASCII controls \t \n \v \f \r,
-# the next-line control and the byte-order mark.
-UNICODE_BLANKS = r"[\p{Zs}\p{Zl}\p{Zp}\t\n\x{0B}\f\r\x{85}\x{FEFF}]"
+# separators, line and paragraph separators, ASCII controls \t \n \v \f \r
+# and the next-line control.
+UNICODE_BLANKS = r"[\p{Zs}\p{Zl}\p{Zp}\t\n\x{0B}\f\r\x{85}]"
 
 # Bodies that, once trimmed and upper-cased, opt the sender out of SMS.
 OPT_OUT_KEYWORDS = ["STOP", "STOPALL", "UNSUBSCRIBE", "CANCEL", "END", "QUIT"]

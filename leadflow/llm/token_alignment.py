@@ -37,6 +37,8 @@ AT_ONCE = 8192
 #: Text and tokens that a task works on at once.
 SLICE_BYTES = 1 << 19
 SLICE_TOKENS = 1 << 18
+#: Stretches that a task remembers, in each of two generations.
+STRETCHES = 1 << 17
 #: More than any vocabulary has; a pair of ids is one number, first * PAIR + second.
 PAIR = 1 << 31
 #: Pairs that every executor gets at once, the most frequent ones; rarer ones are joined.
@@ -117,7 +119,7 @@ class Aligner:
         # Stretches are encoded after a line feed, which has to stay apart from what follows it.
         self.line_feed = self.b.encode("\n")
         self.apart = not any("\n" in p or "▁" in p.lstrip("▁") for p in pieces)
-        self.memory = Memory()
+        self.memory = Memory(STRETCHES)
 
     def _encode(self, strings: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         a = [e.ids for e in self.a.encode_batch_fast(strings, add_special_tokens=False)]
@@ -223,6 +225,7 @@ def align_tokenizers(docs: DataFrame, spec: str, model: bytes, id_col: str = "do
                  _lists(a_starts, pa.array(linked)), _lists(a_starts, pa.array(joined))],
                 names=["row", "doc_id", "a_ids", "b_ids", "n_linked", "joined"])
             row += batch.num_rows
+        aligner.memory = Memory(STRETCHES)  # idle workers share an executor with later stages
 
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     return texts.mapInArrow(run, ALIGNED)

@@ -174,6 +174,14 @@ def dashboard(leads: DataFrame, bookings: DataFrame, deals: DataFrame,
         *DASHBOARD_COLUMNS[7:])
 
 
+def dashboard_after_run(leads: DataFrame, bookings: DataFrame, deals: DataFrame, purchases: DataFrame,
+                        as_of: str | datetime) -> DataFrame:
+    """The dashboard's scalars without the credit balance, and how many leads have opted out."""
+    figures = combine_rows(dashboard(leads, bookings, deals, purchases, as_of),
+                           leads.agg(_count_if(F.col("opted_out")).alias("opted_out_leads")))
+    return figures.select(*DASHBOARD_COLUMNS[:7], "opted_out_leads", *DASHBOARD_COLUMNS[7:-1])
+
+
 def source_funnel(leads: DataFrame) -> DataFrame:
     """Per source: leads, reached booking or later, closed, and the close rate."""
     status = F.col("lead_status")

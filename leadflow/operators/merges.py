@@ -298,15 +298,19 @@ def patch_by_id(df: DataFrame, changes: DataFrame, as_of: str | datetime,
           .join(known, "id", "left"))
     rejects = ch.where(F.col("__known").isNull()).select("_seq", "id", F.lit("unknown_id").alias("reject_reason"))
     accepted = ch.where(F.col("__known").isNotNull() & (F.size("_set") > 0))
+    return fold_onto(df, accepted, cols, as_of), rejects
+
+
+def fold_onto(df: DataFrame, accepted: DataFrame, cols: list[str], as_of: str | datetime) -> DataFrame:
+    """``df`` with each of ``cols`` as the last accepted change of the row's id that mentions it says."""
     folds = accepted.groupBy(F.col("id").alias("__pid")).agg(*_fold_aggs(cols))
     t = df.join(folds, df["id"] == folds["__pid"], "left")
     hit = F.col("__pid").isNotNull()
     stamp = ts_lit(as_of)
-    nxt = t.select(*[
+    return t.select(*[
         (_folded(c, F.col(c)) if c in cols else
          F.when(hit, stamp).otherwise(F.col(c)) if c == "updated_at" else F.col(c)).alias(c)
         for c in df.columns])
-    return nxt, rejects
 
 
 def delete_by_ids(df: DataFrame, ids: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.expressions import or_default, phone_key
+from leadflow.functions.ordering import last_before
 
 SENT_STATUSES = ["sent", "delivered"]
 
@@ -68,3 +69,41 @@ def blocked_date_bookings(bookings: DataFrame, blocked: DataFrame, today: date)
     return bookings.join(days, "booking_date").select(
         "id", "booking_date", "booking_time", "full_name", "phone", "status",
         (F.col("booking_date") >= F.lit(today)).alias("upcoming"), "blocks", F.col("last.reason").alias("reason"))
+
+
+def campaign_replies(blast_log: DataFrame, inbound: DataFrame, opt_outs: DataFrame, within_hours: int = 336) -> DataFrame:
+    """Per campaign: recipients, replies, repliers and opt-outs.
+
+    An inbound text is credited to the last campaign text that reached its sender's number before it (the smallest
+    log id among equally late ones), if that is at most ``within_hours`` old. Sends and replies of a number form one
+    timeline, cut into buckets of that length, so a very active number is spread over tasks.
+    """
+    sent = (blast_log.where(F.col("status").isin(SENT_STATUSES))
+            .select("blast_id", "id", phone_key(F.col("to_number")).alias("phone_key"),
+                    F.unix_micros(F.coalesce("sent_at", "created_at")).alias("at"))
+            .where(F.col("phone_key").isNotNull() & F.col("at").isNotNull()))
+    # One send for each number and moment.
+    sends = sent.groupBy("phone_key", "at").agg(F.min_by("blast_id", "id").alias("blast_id"))
+    texts = (inbound.select("message_id", "received_at", "sender").dropDuplicates(["message_id"])
+             .join(opt_outs.select("message_id", F.lit(True).alias("opts_out")), "message_id", "left")
+             .select(phone_key(F.col("sender")).alias("phone_key"), F.unix_micros("received_at").alias("at"),
+                     F.coalesce("opts_out", F.lit(False)).alias("opts_out"))
+             .where(F.col("phone_key").isNotNull()))
+    window = within_hours * 3_600_000_000
+    # A reply comes right after a send of the same moment.
+    events = (sends.select("phone_key", (2 * F.col("at")).alias("order"), F.struct("blast_id", "at").alias("send"),
+                           F.lit(None).cast("boolean").alias("opts_out"))
+              .unionByName(texts.select("phone_key", (2 * F.col("at") + 1).alias("order"),
+                                        F.lit(None).cast("struct<blast_id:string,at:bigint>").alias("send"), "opts_out")))
+    credited = (last_before(events, ["phone_key"], "order", F.col("send"), "last", 2 * window)
+                .where(F.col("opts_out").isNotNull() & (F.shiftright("order", 1) - F.col("last")["at"] <= window))
+                .groupBy(F.col("last")["blast_id"].alias("blast_id"), "phone_key")
+                .agg(F.count(F.lit(1)).alias("replies"), F.count_if("opts_out").alias("opt_outs")))
+    # Counted per number first, so one huge campaign is added up by many tasks.
+    reached = sent.select("blast_id", "phone_key").distinct().select("blast_id", F.lit(1).alias("recipients"))
+    parts = (blast_log.select("blast_id").distinct()
+             .unionByName(reached, allowMissingColumns=True)
+             .unionByName(credited.select("blast_id", "replies", "opt_outs", F.lit(1).alias("repliers")),
+                          allowMissingColumns=True))
+    return parts.groupBy("blast_id").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("recipients", "replies", "repliers", "opt_outs")])

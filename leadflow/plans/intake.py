@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.operators import merges, quality
+from leadflow.operators import merges, quality, record_edits
 from leadflow.plans.reports import REPORT_AS_OF
 from leadflow.functions.ordering import global_row_number
 from leadflow.sources.tables import load_table, new_run_dir, write_table
@@ -243,6 +243,34 @@ def create_bookings(bookings: DataFrame, requests: DataFrame, as_of: str, out_di
     return new
 
 
+def apply_contact_changes(contacts: DataFrame, bookings: DataFrame, requests: DataFrame, as_of: str, out_dir: str
+                          ) -> DataFrame:
+    """Edit and delete contacts by id; bookings of deleted contacts stay, without their link.
+
+    Writes the next contacts and bookings, and the refused requests; returns the contacts.
+    """
+    nxt, deleted, rejects = record_edits.edit_by_id(contacts, requests, as_of, record_edits.CONTACT_COLUMNS, one_holder=True)
+    write_table(rejects, f"{out_dir}/quarantine")
+    deleted = write_table(deleted, f"{out_dir}/deleted_contacts")
+    unlinked, _ = merges.clear_references(bookings, ["contact_id"], deleted, as_of)
+    write_table(unlinked, f"{out_dir}/bookings")
+    return write_table(nxt, f"{out_dir}/contacts")
+
+
+def apply_deal_changes(deals: DataFrame, requests: DataFrame, as_of: str, out_dir: str, log: str) -> DataFrame:
+    """Create, edit and delete deals; writes and returns the next deals, and writes the refused requests."""
+    nxt, rejects = record_edits.edit_deals(deals, requests, as_of, log)
+    write_table(rejects, f"{out_dir}/quarantine")
+    return write_table(nxt, f"{out_dir}/deals")
+
+
+def apply_purchase_changes(purchases: DataFrame, requests: DataFrame, as_of: str, out_dir: str) -> DataFrame:
+    """Correct purchases and add new ones; writes and returns the next purchases, and writes the refused requests."""
+    nxt, rejects = record_edits.edit_purchases(purchases, requests, as_of)
+    write_table(rejects.select("id", "reject_reason"), f"{out_dir}/quarantine")
+    return write_table(nxt, f"{out_dir}/purchases")
+
+
 def ingest_interactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate interaction records, append accepted ones by segment, quarantine the rest."""
     out_dir = out_dir or new_run_dir(spark, "ingest_interactions")

@@ -14,7 +14,7 @@ WITH m AS (SELECT DISTINCT ON (message_id) message_id, received_at, coalesce(sen
 o AS (SELECT message_id, received_at, sender,
              regexp_replace(regexp_replace(sender, '^\\+1', ''), '[^0-9]', '', 'g') AS normalized, body
       FROM m
-      WHERE upper(regexp_replace(body, '^[\\p{Zs}\\p{Zl}\\p{Zp}\\t\\n\\x{0B}\\f\\r\\x{FEFF}]+|[\\p{Zs}\\p{Zl}\\p{Zp}\\t\\n\\x{0B}\\f\\r\\x{FEFF}]+$', '', 'g'))
+      WHERE upper(regexp_replace(body, '^[\\p{Zs}\\p{Zl}\\p{Zp}\\t\\n\\x{0B}\\f\\r\\x{85}]+|[\\p{Zs}\\p{Zl}\\p{Zp}\\t\\n\\x{0B}\\f\\r\\x{85}]+$', '', 'g'))
             IN ('STOP', 'STOPALL', 'UNSUBSCRIBE', 'CANCEL', 'END', 'QUIT'))
 """
 

@@ -47,15 +47,15 @@ WITH digits AS (SELECT DISTINCT p, regexp_replace(p, '[^0-9]', '', 'g') AS d
                 FROM (SELECT to_number AS p FROM blast_log UNION ALL SELECT sender FROM inbound_sms)),
 keys AS (SELECT p, CASE WHEN length(d) = 11 AND d[1] = '1' THEN d[2:] ELSE d END AS k FROM digits
          WHERE length(d) = 10 OR (length(d) = 11 AND d[1] = '1')),
-s AS (SELECT k, blast_id, id, coalesce(sent_at, created_at) AS at FROM blast_log JOIN keys ON p = to_number
+s AS (SELECT k, blast_id, id, coalesce(sent_at, created_at) AS moment FROM blast_log JOIN keys ON p = to_number
       WHERE status IN ('sent', 'delivered') AND coalesce(sent_at, created_at) IS NOT NULL),
-one AS (SELECT k, at, arg_min(blast_id, id) AS blast_id FROM s GROUP BY 1, 2),
+one AS (SELECT k, moment, arg_min(blast_id, id) AS blast_id FROM s GROUP BY 1, 2),
 m AS (SELECT DISTINCT ON (message_id) message_id, received_at, sender, body FROM inbound_sms),
 r AS (SELECT m.k, one.blast_id, m.opts_out FROM
-        (SELECT k, received_at, upper(regexp_replace(body, '^\\s+|\\s+$', '', 'g')) IN
+        (SELECT keys.k, received_at, upper(regexp_replace(body, '^\\s+|\\s+$', '', 'g')) IN
                 ('STOP', 'STOPALL', 'UNSUBSCRIBE', 'CANCEL', 'END', 'QUIT') AS opts_out FROM m JOIN keys ON p = sender) m
-      ASOF JOIN one ON m.k = one.k AND m.received_at >= one.at
-      WHERE m.received_at - one.at <= INTERVAL 336 HOURS)
+      ASOF JOIN one ON m.k = one.k AND m.received_at >= one.moment
+      WHERE m.received_at - one.moment <= INTERVAL 336 HOURS)
 SELECT b.blast_id, coalesce(s.recipients, 0) AS recipients, coalesce(r.replies, 0) AS replies,
        coalesce(r.repliers, 0) AS repliers, coalesce(r.opt_outs, 0) AS opt_outs
 FROM (SELECT DISTINCT blast_id FROM blast_log) b

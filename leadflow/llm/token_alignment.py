@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadflow.llm import arrow_text as at
+from leadflow.llm.token_files import END_MARKS, SETTLED
 from leadflow.llm.vocabulary import Memory, byte_characters
 
 #: A stretch starts at a space or line feed after another character; further white space stays with what follows it.
@@ -38,7 +39,7 @@ AT_ONCE = 8192
 SLICE_BYTES = 1 << 19
 SLICE_TOKENS = 1 << 18
 #: Stretches that a task remembers, in each of two generations.
-STRETCHES = 1 << 17
+STRETCHES = 1 << 18
 #: More than any vocabulary has; a pair of ids is one number, first * PAIR + second.
 PAIR = 1 << 31
 #: Pairs that every executor gets at once, the most frequent ones; rarer ones are joined.
@@ -120,14 +121,33 @@ class Aligner:
         self.line_feed = self.b.encode("\n")
         self.apart = not any("\n" in p or "▁" in p.lstrip("▁") for p in pieces)
         self.memory = Memory(STRETCHES)
+        # Only if trying shows that such words are one piece, written in the vocabulary's characters.
+        self.alphabet = {byte: c for c, byte in alphabet.items()}
+        whole = all(
+            [p for p, _ in self.a.pre_tokenizer.pre_tokenize_str(word + mark)]
+            == [word.encode().decode("latin-1").translate(self.alphabet), mark] and self.a.normalizer is None
+            for word in (" aZ", " Éñßжω") for mark in END_MARKS)
+        self.marks = {m: [t.id for t in self.a.model.tokenize(m)] for m in END_MARKS} if whole else {}
+        self.marks[""] = []
+        self.letters_apart = whole
 
     def _encode(self, strings: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [e.ids for e in self.a.encode_batch_fast(strings, add_special_tokens=False)]
+        a = self._encode_a(strings)
         if not self.apart:  # whole texts, each with its leading space
             return a, self.b.encode([s[1:] for s in strings], num_threads=1)
         skip = len(self.line_feed)
         return a, [ids[skip:] for ids in self.b.encode(["\n" + s for s in strings], num_threads=1)]
 
+    def _encode_a(self, strings: list[str]) -> list[list[int]]:
+        """Ids by tokenizer A; a space, letters and a mark after them go straight to its merges."""
+        marks = [s[-1] if s[-1] in self.marks else "" for s in strings]
+        words = [s[:-1] if mark else s for s, mark in zip(strings, marks)]
+        direct = [self.letters_apart and w[:1] == " " and w[1:].isalpha() and max(w) < SETTLED for w in words]
+        others = self.a.encode_batch_fast([s for s, d in zip(strings, direct) if not d], add_special_tokens=False)
+        rest, merge = (e.ids for e in others), self.a.model.tokenize
+        return [[t.id for t in merge(w.encode().decode("latin-1").translate(self.alphabet))] + self.marks[mark]
+                if d else next(rest) for w, mark, d in zip(words, marks, direct)]
+
     def _same_bytes(self, a: Iterable[int], b: Iterable[int], text: str) -> bool:
         return (b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b))
                 == text.encode())
@@ -225,7 +245,7 @@ def align_tokenizers(docs: DataFrame, spec: str, model: bytes, id_col: str = "do
                  _lists(a_starts, pa.array(linked)), _lists(a_starts, pa.array(joined))],
                 names=["row", "doc_id", "a_ids", "b_ids", "n_linked", "joined"])
             row += batch.num_rows
-        aligner.memory = Memory(STRETCHES)  # idle workers share an executor with later stages
+        _aligner.cache_clear()  # idle workers share an executor with later stages
 
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     return texts.mapInArrow(run, ALIGNED)

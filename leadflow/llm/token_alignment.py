@@ -39,12 +39,15 @@ AT_ONCE = 8192
 SLICE_BYTES = 1 << 19
 SLICE_TOKENS = 1 << 18
 #: Stretches that a task remembers, in each of two generations.
-STRETCHES = 1 << 18
+STRETCHES = 1 << 17
 #: More than any vocabulary has; a pair of ids is one number, first * PAIR + second.
 PAIR = 1 << 31
 #: Pairs that every executor gets at once, the most frequent ones; rarer ones are joined.
 MOST_PAIRS = 2_000_000
 
+#: Aligned rows are wide; Spark hands them to Python in batches of this size, which both sides keep in memory.
+BATCH_BYTES = "8m"
+
 ALIGNED = ("row bigint, doc_id bigint, a_ids array<int>, b_ids array<int>, "
            "n_linked array<int>, joined array<boolean>")
 
@@ -314,6 +317,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(pair, n, best): how many rows link a pair of ids, and whether no other pair of its A id has more."""
+    aligned.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     counts = (aligned.select("a_ids", "b_ids", "n_linked", "joined").mapInArrow(_count_pairs, "pair bigint, n bigint")
               .groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a_id", F.shiftright("pair", 31)))
     highest = counts.groupBy("a_id").agg(F.max("n").alias("highest"))
@@ -374,6 +378,7 @@ def describe_alignment(aligned: DataFrame, counts: DataFrame, most: int = MOST_P
     such a pair has few links by its nature.
     """
     spark = aligned.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     top = counts.orderBy(F.col("n").desc(), "pair").limit(most).toArrow().sort_by("pair")
     known = tuple(top.column(c).to_numpy().astype(t) for c, t in (("pair", np.int64), ("n", np.int64), ("best", np.int8)))
     shared = spark.sparkContext.broadcast(known)

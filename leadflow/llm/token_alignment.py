@@ -18,6 +18,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -308,9 +309,9 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         found = _Links(batch)
-        pairs, code = np.unique(found.pairs(), return_inverse=True)
+        code, pairs = pd.factorize(found.pairs())
         # Once for each row that has the pair linked.
-        held = np.unique(at.owner(found.starts) * max(1, len(pairs)) + code) % max(1, len(pairs))
+        held = pd.unique(at.owner(found.starts) * max(1, len(pairs)) + code) % max(1, len(pairs))
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.bincount(held, minlength=len(pairs)))],
                                          names=["pair", "n"])
 
@@ -325,15 +326,17 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
 
 def _described(known: tuple[np.ndarray, np.ndarray, np.ndarray]):
-    pairs, counts, best = known
+    pairs, counts, best = (np.append(v, [-1] if len(v) == 0 else []).astype(np.int64) for v in known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             found = _Links(batch)
             codes = found.pairs()
-            place = np.minimum(np.searchsorted(pairs, codes), max(0, len(pairs) - 1))
-            hit = pairs[place] == codes if len(pairs) else np.zeros(len(codes), bool)
-            sums = [at.per_text(np.where(hit, v[place] if len(pairs) else 0, 0), found.starts) for v in (counts, best)]
+            which, distinct = pd.factorize(codes)
+            place = np.searchsorted(pairs[:-1], distinct)  # the last place takes what is beyond all pairs
+            known_pair = pairs[place] == distinct
+            hit = known_pair[which]
+            sums = [at.per_text(np.where(known_pair, v[place], 0)[which], found.starts) for v in (counts, best)]
             row_of = at.owner(found.starts)[~hit]
             rest = _lists(at.starts(np.bincount(row_of, minlength=batch.num_rows)), pa.array(codes[~hit]))
 
@@ -356,17 +359,24 @@ def _described(known: tuple[np.ndarray, np.ndarray, np.ndarray]):
 def _written_groups(found: _Links, group: np.ndarray, b_group: np.ndarray) -> list[str]:
     """SHA-256 of each row's groups, written as a1,a2|b1;a3|b2,b3; empty without tokens."""
     a_last, b_last = (np.append(g[1:] != g[:-1], True) if len(g) else np.zeros(0, bool) for g in (group, b_group))
-    # A ids of a group come before its B ids.
-    ids = np.concatenate([found.a, found.b])
-    ends = np.concatenate([np.where(a_last, 1, 0), np.where(b_last, 2, 0)])
-    order = np.argsort(np.concatenate([2 * group, 2 * b_group + 1]), kind="stable")
-    distinct, code = np.unique(ids[order].astype(np.int64) * 3 + ends[order], return_inverse=True)
-    words = [f"{v // 3}{',|;'[v % 3]}".encode() for v in distinct.tolist()]
-    starts, code = (found.a_starts + found.b_starts).tolist(), code.tolist()
+    # A token comes after all B tokens of earlier groups, a B token after all A tokens up to its own group.
+    a_ends, b_ends = (at.starts(np.bincount(g)) for g in (group, b_group))
+    code = np.empty(len(group) + len(b_group), np.int64)
+    code[np.arange(len(group)) + b_ends[group]] = 3 * found.a.astype(np.int64) + a_last
+    code[np.arange(len(b_group)) + a_ends[b_group + 1]] = 3 * found.b.astype(np.int64) + 2 * b_last
+    words, starts, code = _Words(), (found.a_starts + found.b_starts).tolist(), code.tolist()
     return [hashlib.sha256(b"".join(map(words.__getitem__, code[i:j]))[:-1]).hexdigest() if j > i else ""
             for i, j in zip(starts[:-1], starts[1:])]
 
 
+class _Words(dict):
+    """An id, times three, as text with the sign after it: a comma, or one more for a bar and two for a semicolon."""
+
+    def __missing__(self, code: int) -> bytes:
+        word = self[code] = f"{code // 3}{',|;'[code % 3]}".encode()
+        return word
+
+
 def describe_alignment(aligned: DataFrame, counts: DataFrame, most: int = MOST_PAIRS) -> DataFrame:
     """One row for each aligned row: doc_id and
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.sources.tables import checkpointed
-from pyspark.sql import Window
 
 
 def sort_key(col: str | Column, ascending: bool = True, nulls_first: bool | None = None) -> Column:
@@ -80,6 +82,34 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     return numbered.drop("__pid", "__mid", "__local", "__offset")
 
 
+def numbered_page(df: DataFrame, keys: list[str], order: list[Column], n: int, offset: int,
+                  shallow: int = 10_000) -> DataFrame:
+    """``numbered_top`` for pages at any depth; ``order`` sorts by the columns ``keys``.
+
+    Up to position ``shallow`` a distributed top-n is cheapest. Deeper, only the keys are
+    dealt to ranges of the order and the ranges counted, so only the one or two ranges that hold the page
+    are sorted; the page's rows are then read by their keys.
+    """
+    if offset + n <= shallow:
+        return numbered_top(df, order, n, offset)
+    ranged = (df.select(*keys).repartitionByRange(*order).withColumn("__range", F.spark_partition_id())
+              .transform(checkpointed))
+    before, first, holding = 0, 0, []
+    for part, size in sorted(ranged.groupBy("__range").count().collect()):
+        if before < offset + n and before + size > offset:
+            first = first if holding else before
+            holding.append(part)
+        before += size
+    near = global_row_number(ranged.where(F.col("__range").isin(holding)).drop("__range"), order, "__place")
+    start = offset - first
+    page = near.where((F.col("__place") > start) & (F.col("__place") <= start + n))
+    names = page.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct().transform(checkpointed)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    # Repeated rows can stand on both sides of the page's start.
+    skip = near.where(F.col("__place") <= start).join(F.broadcast(names), same, "left_semi").count()
+    return numbered_top(df.join(F.broadcast(names), same, "left_semi"), order, n, skip)
+
+
 def combine_rows(*frames: DataFrame) -> DataFrame:
     """Combine one-row frames with disjoint columns into a single row, without a join.
 

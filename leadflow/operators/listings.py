@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.expressions import SEGMENTS, as_instant, contains_ci, display_name, or_default
-from leadflow.functions.ordering import numbered_top, sort_key, with_scalars
+from leadflow.functions.ordering import numbered_page, numbered_top, sort_key, with_scalars
 
 PEOPLE_SEARCH_FIELDS = ["first_name", "last_name", "phone", "email"]
 
@@ -77,7 +77,7 @@ def page_leads(leads: DataFrame, segment: str | None = None, status: str | None
     page_no = max(page_no, 1)
     filtered = filter_leads(leads, segment, status, term)
     order = [sort_key(sort_by, ascending), F.col("id").asc()]
-    rows = numbered_top(filtered, order, per_page, offset=(page_no - 1) * per_page)
+    rows = numbered_page(filtered, list(dict.fromkeys([sort_by, "id"])), order, per_page, (page_no - 1) * per_page)
     total = filtered.agg(F.count(F.lit(1)).alias("total"))
     return with_scalars(rows, total).select("row_no", "total", *leads.columns)
 

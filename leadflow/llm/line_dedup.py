@@ -60,7 +60,7 @@ def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def _ranked(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The places of repeated keys with the rank of their key in sorted order."""
-    ranks = global_row_number(_repeated(rows, keys), [F.col(k) for k in keys], "rank")
+    ranks = global_row_number(_repeated(rows, keys), [F.col(k) for k in keys], "rank", "long")
     return rows.join(ranks.drop("first"), keys).select(*PLACE, "rank").transform(checkpointed)
 
 

@@ -211,18 +211,27 @@ def with_copies(docs: DataFrame, plan: DataFrame, most: int = MOST_COPIES) -> Da
             .drop("__source", "tilt", "draws"))
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, size, prior, digest) of documents with a text; all priors are 1."""
-    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("prior"),
+def length_prior(size: Column) -> Column:
+    """1 for texts of 128 words or more; each halving of the length below that takes a quarter off, as short
+    texts give little context to learn from."""
+    halvings = 7 - F.floor(F.log2(F.greatest(size, F.lit(1))))
+    return F.pow(F.lit(0.75), F.greatest(halvings, F.lit(0)).cast("double"))
+
+
+def sized(docs: DataFrame, *others: Column) -> DataFrame:
+    """(doc_id, source, size, prior, digest) of all documents, and ``others``; NULL and empty texts have size 0."""
+    size = word_count(F.col("text"))
+    return docs.select(*others, "doc_id", "source", size.alias("size"), length_prior(size).alias("prior"),
                        F.xxhash64("text").alias("digest"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """The documents of the mix: each row as many times as the plan says, with its own columns only."""
+    """The documents of the mix: each row as many times as the plan says, with its own columns only.
+
+    Texts without words, NULL and empty ones included, do not count towards any target; they stay at their rounded rate.
+    """
     out = new_run_dir(docs.sparkSession, "mixing")
     plan = mixing_plan(write_table(sized(docs), f"{out}/sizes"), weights, most)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(row, "doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("prior"),
-                       F.xxhash64("text").alias("digest"))
-    return (with_copies(rows, plan, most).where(F.col("copies") > 0)
+    return (with_copies(sized(docs, row), plan, most).where(F.col("copies") > 0)
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

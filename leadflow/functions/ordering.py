@@ -59,8 +59,8 @@ def with_scalars(small: DataFrame, scalars: DataFrame) -> DataFrame:
     return spread.where(~F.col(marker)).drop(marker)
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Number every row of ``df`` by ``order`` (1-based) without a single-task window.
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
+    """Number every row of ``df`` by ``order`` (1-based, of type ``kind``) without a single-task window.
 
     Rows are range-partitioned and sorted; each partition numbers its rows
     locally, and a per-partition count (one row per partition, a proven bound)
@@ -78,7 +78,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
         (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))
          ).alias("__offset"))
     numbered = local.join(F.broadcast(offsets), "__pid").withColumn(
-        name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("int"))
+        name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast(kind))
     return numbered.drop("__pid", "__mid", "__local", "__offset")
 
 
@@ -100,7 +100,7 @@ def numbered_page(df: DataFrame, keys: list[str], order: list[Column], n: int, o
             first = first if holding else before
             holding.append(part)
         before += size
-    near = global_row_number(ranged.where(F.col("__range").isin(holding)).drop("__range"), order, "__place")
+    near = global_row_number(ranged.where(F.col("__range").isin(holding)).drop("__range"), order, "__place", "long")
     start = offset - first
     page = near.where((F.col("__place") > start) & (F.col("__place") <= start + n))
     names = page.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct().transform(checkpointed)

@@ -128,15 +128,19 @@ def propensity_pipeline() -> Pipeline:
 def lead_close_propensity(leads: DataFrame, interactions: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each open lead's learned chance of closing, ranked highest first.
 
-    The model learns from every lead (closed or not); open leads are those
-    neither closed nor lost.
+    The model learns from decided leads, closed against lost; open leads are all
+    others, so none of them teaches the model that it will not close. Before any lead is
+    decided there is nothing to learn from and every chance is NULL.
     """
     feats = lead_features(leads, interactions, bookings).withColumn(
         "source_words", F.array(F.col("source_key")))
-    model = propensity_pipeline().fit(feats)
-    scored = (model.transform(feats.where(~F.coalesce(F.col("lead_status").isin(OPEN_EXCLUDED), F.lit(False))))
-              .select(F.col("id").alias("lead_id"), "segment", "lead_status",
-                      vector_to_array("probability")[1].alias("close_probability")))
+    decided = F.coalesce(F.col("lead_status").isin(OPEN_EXCLUDED), F.lit(False))
+    chance = F.lit(None).cast("double")
+    scored = feats.where(~decided)
+    if not leads.where(decided).isEmpty():
+        scored = propensity_pipeline().fit(feats.where(decided)).transform(scored)
+        chance = vector_to_array("probability")[1]
+    scored = scored.select(F.col("id").alias("lead_id"), "segment", "lead_status", chance.alias("close_probability"))
     ranked = global_row_number(scored, [F.col("close_probability").desc(), F.col("lead_id").asc()], "rank")
     return ranked.select("rank", "lead_id", "segment", "lead_status", "close_probability")
 

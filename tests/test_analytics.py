@@ -91,6 +91,20 @@ def test_propensity_ranks_every_open_lead_once(spark):
     assert all(a["close_probability"] >= b["close_probability"] for a, b in zip(by_rank, by_rank[1:]))
 
 
+def test_propensity_learns_from_decided_leads_only(spark):
+    d = _dir()
+    leads, calls, books = (load_table(spark, d, t) for t in ("leads", "interactions", "bookings"))
+    won = F.col("source") == "won"
+    # Made up for the test: every decided lead of one source closed, all others were lost; most leads are open.
+    leads = (leads.withColumn("source", F.when(F.crc32("id") % 2 == 0, "won").otherwise("lost"))
+             .withColumn("lead_status", F.when(F.crc32("id") % 5 > 0, "New").when(won, "Closed").otherwise("Lost")))
+    source = {r.id: r.source for r in leads.select("id", "source").collect()}
+    scored = analytics.lead_close_propensity(leads, calls, books).collect()
+    assert scored and all((r.close_probability > 0.5) == (source[r.lead_id] == "won") for r in scored)
+    undecided = analytics.lead_close_propensity(leads.where("lead_status = 'New'"), calls, books).collect()
+    assert len(undecided) == len(scored) and all(r.close_probability is None for r in undecided)
+
+
 def _phone_key(p):
     if p is None:
         return None

@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadflow.llm import arrow_text as at
-from leadflow.llm.token_files import END_MARKS, SETTLED
-from leadflow.llm.vocabulary import Memory, byte_characters
+from leadflow.llm.vocabulary import END_MARKS, SETTLED, Memory, byte_characters
 
 #: A stretch starts at a space or line feed after another character; further white space stays with what follows it.
 STRETCH = regex.compile(r"[ \n][^ \n]*(?:(?<=[\s\x1c-\x1f\x85])[ \n][^ \n]*)*")

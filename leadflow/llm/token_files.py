@@ -11,16 +11,16 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm import arrow_text as at
-from leadflow.llm.vocabulary import Memory, byte_characters, encode_apart, load
+from leadflow.llm.vocabulary import REMEMBERED, PlainWords, encode_apart, load
 
 FORMAT = {
     "parquet.enable.dictionary": "true",
@@ -44,96 +44,69 @@ def _words_apart(spec: str) -> bool:
     return ids(" Ab\t\n cd, ") == ids("Ab") + ids("cd,") and ids(" ") == []
 
 
-@lru_cache(maxsize=2)
-def _memory(spec: str) -> Memory:
-    return Memory()
+class WordIds:
+    """Ids of the words that a worker met lately, as lists. The first list has the id that ends a text, if any."""
+
+    def __init__(self, spec: str, end_id: int | None):
+        self.spec, self.plain = spec, PlainWords(load(spec))
+        self.words = pa.array([""])
+        self.ids = pa.array([[] if end_id is None else [end_id]], pa.list_(pa.int32()))
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where in ``ids`` each of these distinct words has its list; new words are encoded first."""
+        if len(self.words) > REMEMBERED:  # all others are forgotten
+            used = pc.is_in(self.words, pa.concat_arrays([self.words[:1], words]))
+            self.words, self.ids = self.words.filter(used), self.ids.filter(used)
+        found = pc.index_in(words, self.words)
+        if found.null_count:
+            known, new = len(self.words), words.filter(found.is_null())
+            plain = self.plain.among(new)
+            apart = new.filter(plain), new.filter(pc.invert(plain))
+            encoded = self.plain.encode(apart[0]), encode_apart(self.spec, apart[1].to_pylist())
+            self.words = pa.concat_arrays([self.words, *apart])
+            self.ids = pa.concat_arrays([self.ids, *(_lists(at.starts(counts), ids) for ids, counts in encoded)])
+            order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+            place = np.empty(len(new), np.int32)
+            place[order] = np.arange(known, known + len(new))
+            found = pc.replace_with_mask(found, found.is_null(), pa.array(place))
+        return found.to_numpy()
 
 
-#: Marks that often end a word and are tokens apart from its letters.
-END_MARKS = ".,;:!?"
-#: Letters that all Unicode versions in use class alike come before this character.
-SETTLED = "\u0500"
+@lru_cache(maxsize=2)
+def _word_ids(spec: str, end_id: int | None) -> WordIds:
+    return WordIds(spec, end_id)
 
 
-@lru_cache(maxsize=2)
-def _letters_as_bytes(spec: str) -> dict[int, str] | None:
-    """Characters that stand for the bytes of a word's letters before they are merged, if the tokenizer works so.
+def _lists(starts: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
 
-    Proven by trying: the word has to be the one piece that this gives, and marks after it have to be pieces apart.
-    """
-    t, alphabet = load(spec), {byte: c for c, byte in byte_characters().items()}
-    for word in ("aZ", "Éñßжω"):
-        plain = t.normalizer.normalize_str(word) if t.normalizer else word
-        piece = plain.encode().decode("latin-1").translate(alphabet)
-        for mark in END_MARKS:
-            if [p for p, _ in t.pre_tokenizer.pre_tokenize_str(plain + mark)] != [piece, mark]:
-                return None
-    return alphabet
-
-
-def _encode_words(spec: str, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``encode_apart``, with a shorter way for words of letters of any script and a mark after them."""
-    alphabet = _letters_as_bytes(spec)
-    if alphabet is None:
-        return encode_apart(spec, words)
-    t = load(spec)
-    merge = t.model.tokenize
-    marks = {m: [x.id for x in merge(m)] for m in END_MARKS} | {"": []}
-    ends = [w[-1] if w[-1] in marks else "" for w in words]
-    letters = [w[:-1] if end else w for w, end in zip(words, ends)]
-    letters = [w if w.isalpha() and max(w) < SETTLED else "-" for w in letters]
-    plain = " ".join(letters)
-    plain = (t.normalizer.normalize_str(plain) if t.normalizer else plain)
-    pieces = plain.encode().decode("latin-1").translate(alphabet | {32: " "}).split(" ")
-    direct = [w.isalpha() for w in plain.split(" ")]
-    found, counts = encode_apart(spec, [w for w, is_word in zip(words, direct) if not is_word])
-    edges = at.starts(counts)
-    rest = (found[i:j].tolist() for i, j in zip(edges[:-1], edges[1:]))
-    ids = [[x.id for x in merge(piece)] + marks[end] if is_word else next(rest)
-           for piece, end, is_word in zip(pieces, ends, direct)]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())), sizes
-
-
-def encode(texts: pa.Array, spec: str, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in one array, and where each text's start; ``end_id`` follows each text."""
+
+def encode(texts: pa.Array, spec: str, end_id: int | None = None) -> pa.ListArray:
+    """The ids of each text; ``end_id`` follows each."""
     if not _words_apart(spec):
         found = load(spec).encode_batch_fast(at.plain(texts).to_pylist(), add_special_tokens=False)
         end = [] if end_id is None else [end_id]
         ids = [np.array(e.ids + end, np.int32) for e in found]
-        return np.concatenate([np.zeros(0, np.int32), *ids]), at.starts(np.array([len(i) for i in ids], np.int64))
+        return _lists(at.starts(np.array([len(i) for i in ids], np.int64)), np.concatenate([np.zeros(0, np.int32), *ids]))
 
     words, offsets = at.split_words(texts)
-    distinct = words.dictionary.to_pylist()
-    memory = _memory(spec)
-    if new := memory.missing(distinct):
-        ids, counts = _encode_words(spec, new)
-        data, ends = ids.tobytes(), at.starts(counts * 4)
-        memory.young.update((w, data[a:b]) for w, a, b in zip(new, ends[:-1].tolist(), ends[1:].tolist()))
-    known = [memory.young[w] for w in distinct]
-    known.append(b"" if end_id is None else np.int32(end_id).tobytes())
-    table = np.frombuffer(b"".join(known), np.int32)
-    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-
+    known = _word_ids(spec, end_id)
+    places = known.places(words.dictionary.cast(pa.string()))
     # The end is one more word after each text.
-    order = np.insert(words.indices.to_numpy().astype(np.int64), offsets[1:], len(distinct))
-    offsets = offsets + np.arange(len(offsets))
-    counts = sizes[order]
-    begin = at.starts(counts)
-    # A slice has fewer than 2^31 ids; half the width halves the work on these long arrays.
-    ids = table[np.arange(begin[-1], dtype=np.int32) + np.repeat((at.starts(sizes)[order] - begin[:-1]).astype(np.int32), counts)]
-    return ids, begin[offsets]
+    order = np.insert(places[words.indices.to_numpy()], offsets[1:], 0)
+    taken = known.ids.take(pa.array(order))
+    return _lists(taken.offsets.to_numpy()[offsets + np.arange(len(offsets))], taken.values)
 
 
 def _encoded(spec: str, end_id: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset = TaskContext.get().partitionId(), 0
         for batch in at.text_slices(batches):
-            ids, begin = encode(batch.column("text"), spec, end_id)
+            ids = encode(batch.column("text"), spec, end_id)
+            begin = ids.offsets.to_numpy().astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.full(batch.num_rows, part, np.int32)),
-                 pa.array(offset + begin[:-1]), pa.array(np.diff(begin).astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(ids))],
+                 pa.array(offset + begin[:-1]), pa.array(np.diff(begin).astype(np.int32)), ids],
                 names=["doc_id", "part", "offset", "n_tokens", "tokens"])
             offset += int(begin[-1])
     return run

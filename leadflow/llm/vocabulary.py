@@ -8,11 +8,20 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 JOINED = 200
 #: Strings a worker remembers, in each of two generations.
 REMEMBERED = 1 << 18
+#: Marks that often end a word and are tokens apart from its letters.
+END_MARKS = ".,;:!?"
+#: Letters that all Unicode versions in use class alike come before this character.
+SETTLED = "\u0500"
+#: Plain words that are merged in one call; bounds the memory for it.
+MERGED = 1 << 14
 
 
 def tokenizer_spec(path: str) -> str:
@@ -98,6 +107,56 @@ def _encode_joined(spec: str, strings: list[str]) -> list[list[int]]:
     return out
 
 
+class PlainWords:
+    """Encodes words of letters by a byte-level tokenizer's merges alone, many in one call.
+
+    A plain word has ``before`` (the blank, if the vocabulary keeps it with a word), letters of any settled script, and
+    one mark or none after them. Trying all these letters shows whether the tokenizer merges them as one piece, apart
+    from the mark. If it doesn't, no word is plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, before: str = ""):
+        normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        alphabet = {byte: c for c, byte in byte_characters().items()}
+        letters = [c for c in map(chr, range(ord(SETTLED))) if c.isalpha() and normal(f"a{c}") == "a" + normal(c)
+                   and len(normal(c)) == 1 and len(normal(c).encode()) == len(c.encode())]
+        word = before + "".join(letters)
+        piece = (before + "".join(map(normal, letters))).encode().decode("latin-1").translate(alphabet)
+        cut = tokenizer.pre_tokenizer.pre_tokenize_str if tokenizer.pre_tokenizer else lambda text: []
+        proven = all([p for p, _ in cut(normal(word + mark))] == [piece, mark] for mark in END_MARKS)
+        self.pattern = f"^{before}[{''.join(letters)}]+[{END_MARKS}]?$" if proven else None
+
+        # Words are joined by line feeds, which no vocabulary of this kind has as such.
+        self.merges = Tokenizer(tokenizer.model)
+        self.merges.pre_tokenizer = CharDelimiterSplit("\n")
+        self.normal = np.arange(ord(SETTLED), dtype=np.uint32)
+        self.normal[[ord(c) for c in letters]] = [ord(normal(c)) for c in letters]
+        self.characters = np.array([10 if byte == 10 else ord(alphabet[byte]) for byte in range(256)], np.uint32)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+        names = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
+        self.sizes = np.array([len(n.removesuffix(suffix)) for n in names])
+
+    def among(self, words: pa.Array) -> pa.Array:
+        """Which of the words are plain."""
+        return pc.match_substring_regex(words, self.pattern) if self.pattern else pa.array(np.zeros(len(words), bool))
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of plain words in one array, and how many each word has."""
+        parts = [self._merged(words.slice(i, MERGED)) for i in range(0, len(words), MERGED)]
+        ids = np.concatenate([np.zeros(0, np.int32), *parts])
+        # Every byte is in one token, so a word's tokens end where its bytes do.
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(pc.binary_length(words).to_numpy()))
+        return ids, np.diff(ends, prepend=-1)
+
+    def _merged(self, words: pa.Array) -> np.ndarray:
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "\n")[0].as_py() + "\n"
+        for mark in END_MARKS:
+            text = text.replace(f"{mark}\n", f"\n{mark}\n")
+        plain = self.normal[np.frombuffer(text.encode("utf-32-le"), np.uint32)].tobytes().decode("utf-32-le")
+        pieces = self.characters[np.frombuffer(plain.encode(), np.uint8)].tobytes().decode("utf-32-le")
+        return np.array(self.merges.encode_batch_fast([pieces], add_special_tokens=False)[0].ids, np.int32)
+
+
 class Memory:
     """Results by string, in two generations: what is not used for long is forgotten."""
 

@@ -29,17 +29,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadflow.llm import arrow_text as at
-from leadflow.llm.vocabulary import END_MARKS, SETTLED, Memory, byte_characters
+from leadflow.llm.vocabulary import Known, PlainWords, byte_characters, joined, lists
 
-#: A stretch starts at a space or line feed after another character; further white space stays with what follows it.
-STRETCH = regex.compile(r"[ \n][^ \n]*(?:(?<=[\s\x1c-\x1f\x85])[ \n][^ \n]*)*")
+#: White space in UTF-8 as numbers, by its number of bytes.
+WHITE = {size: [int.from_bytes(c.encode()) for c in map(chr, range(0x3001))
+                if len(c.encode()) == size and regex.match(r"[\s\x1c-\x1f\x85]", c)] for size in (1, 2, 3)}
 #: New stretches that are aligned together; bounds the memory for their bytes.
 AT_ONCE = 8192
+#: Stretches in a text for tokenizer B; it takes longer for each in long texts.
+JOINED = 32
 #: Text and tokens that a task works on at once.
 SLICE_BYTES = 1 << 19
 SLICE_TOKENS = 1 << 18
-#: Stretches that a task remembers, in each of two generations.
-STRETCHES = 1 << 17
+#: Stretches that a task remembers.
+STRETCHES = 1 << 18
 #: More than any vocabulary has; a pair of ids is one number, first * PAIR + second.
 PAIR = 1 << 31
 #: Pairs that every executor gets at once, the most frequent ones; rarer ones are joined.
@@ -120,100 +123,107 @@ class Aligner:
         self.b_bytes = [_piece_bytes(p) for p in pieces]
         self.a_sizes = np.array([len(t) for t in self.a_bytes])
         self.b_sizes = np.array([len(t) for t in self.b_bytes])
+        self.a_table, self.b_table = (pa.array(t, pa.binary()) for t in (self.a_bytes, self.b_bytes))
         # Stretches are encoded after a line feed, which has to stay apart from what follows it.
         self.line_feed = self.b.encode("\n")
         self.apart = not any("\n" in p or "▁" in p.lstrip("▁") for p in pieces)
-        self.memory = Memory(STRETCHES)
-        # Only if trying shows that such words are one piece, written in the vocabulary's characters.
-        self.alphabet = {byte: c for c, byte in alphabet.items()}
-        whole = all(
-            [p for p, _ in self.a.pre_tokenizer.pre_tokenize_str(word + mark)]
-            == [word.encode().decode("latin-1").translate(self.alphabet), mark] and self.a.normalizer is None
-            for word in (" aZ", " Éñßжω") for mark in END_MARKS)
-        self.marks = {m: [t.id for t in self.a.model.tokenize(m)] for m in END_MARKS} if whole else {}
-        self.marks[""] = []
-        self.letters_apart = whole
-
-    def _encode(self, strings: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = self._encode_a(strings)
+        self.plain = PlainWords(self.a, " ")
+        self.known = Known(self._align_all(pa.array([], pa.string())), STRETCHES)
+
+    def _encode_a(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _flat([e.ids for e in self.a.encode_batch_fast(strings, add_special_tokens=False)])
+
+    def _encode_b(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not self.apart:  # whole texts, each with its leading space
-            return a, self.b.encode([s[1:] for s in strings], num_threads=1)
+            return _flat(self.b.encode([s[1:] for s in strings], num_threads=1))
         skip = len(self.line_feed)
-        return a, [ids[skip:] for ids in self.b.encode(["\n" + s for s in strings], num_threads=1)]
-
-    def _encode_a(self, strings: list[str]) -> list[list[int]]:
-        """Ids by tokenizer A; a space, letters and a mark after them go straight to its merges."""
-        marks = [s[-1] if s[-1] in self.marks else "" for s in strings]
-        words = [s[:-1] if mark else s for s, mark in zip(strings, marks)]
-        direct = [self.letters_apart and w[:1] == " " and w[1:].isalpha() and max(w) < SETTLED for w in words]
-        others = self.a.encode_batch_fast([s for s, d in zip(strings, direct) if not d], add_special_tokens=False)
-        rest, merge = (e.ids for e in others), self.a.model.tokenize
-        return [[t.id for t in merge(w.encode().decode("latin-1").translate(self.alphabet))] + self.marks[mark]
-                if d else next(rest) for w, mark, d in zip(words, marks, direct)]
-
-    def _same_bytes(self, a: Iterable[int], b: Iterable[int], text: str) -> bool:
-        return (b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b))
-                == text.encode())
-
-    def _align(self, strings: list[str]) -> None:
-        """Remember for each string, in one record of 32-bit numbers: how many A tokens it has, their ids, their
-        links (times two, plus one if the token joins the one before), and the B ids.
-
-        None stands for a string that one of the tokenizers doesn't keep byte by byte.
-        """
-        a, b = self._encode(strings)
-        if not self._same_bytes(chain.from_iterable(a), chain.from_iterable(b), "".join(strings)):
-            kept = [self._same_bytes(x, y, s) for s, x, y in zip(strings, a, b)]
-            self.memory.young.update((s, None) for s, ok in zip(strings, kept) if not ok)
-            strings, a, b = ([v for v, ok in zip(values, kept) if ok] for values in (strings, a, b))
-        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int32) for ids in (a, b))
-        starts, _, group = link_tokens(self.a_sizes[a_ids], self.b_sizes[b_ids])
+        return _flat([ids[skip:] for ids in self.b.encode(["\n" + s for s in strings], num_threads=1)])
+
+    def _encode_b_joined(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_b`` with many strings in a text, if tokenizer B keeps all of them byte by byte."""
+        edges = pa.array([*range(0, len(strings), JOINED), len(strings)], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(edges, strings), "\n").to_pylist()
+        skip = len(self.line_feed) - 1
+        ids, _ = _flat([i[skip:] for i in self.b.encode(["\n" + t for t in texts], num_threads=1)])
+        # Before each string is a line feed's token.
+        last = np.searchsorted(np.cumsum(self.b_sizes[ids]), np.cumsum(at.lengths(strings) + 1))
+        keep = np.ones(len(ids) + 2, bool)
+        keep[np.append(0, last[:-1] + 1)] = False
+        return ids[keep[:len(ids)]], np.diff(last, prepend=-1) - 1
+
+    def _encode(self, strings: pa.Array) -> tuple[pa.ListArray, pa.ListArray, pa.Array]:
+        """Each string's ids by both tokenizers, and whether both keep it byte by byte; if not, it has no ids."""
+        a, text = self.plain.encode_all(strings, self._encode_a), joined(strings.cast(pa.binary()), b"")
+        if self.apart and len(strings):
+            b, n_b = self._encode_b_joined(strings)
+            if text == joined(self.a_table.take(a.values), b"") == joined(self.b_table.take(pa.array(b)), b""):
+                return a, lists(n_b, b), pa.array(np.ones(len(strings), bool))
+        b = lists(*self._encode_b(strings.to_pylist())[::-1])
+        kept = pc.and_(*(pc.equal(_texts(table, ids), strings.cast(pa.binary())) for table, ids in (
+            (self.a_table, a), (self.b_table, b))))
+        none = pa.scalar([], a.type)
+        return pc.if_else(kept, a, none), pc.if_else(kept, b, none), kept
+
+    def _align(self, strings: pa.Array) -> list[pa.Array]:
+        """For each string: its A ids, their links (times two, plus one if the token joins the one before), its B ids,
+        and whether both tokenizers keep it byte by byte."""
+        a, b, kept = self._encode(strings)
+        starts, _, group = link_tokens(self.a_sizes[a.values.to_numpy()], self.b_sizes[b.values.to_numpy()])
         linked = 2 * np.diff(starts).astype(np.int32)
         linked[1:] += group[1:] == group[:-1]
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
-        record = at.starts(1 + 2 * n_a + n_b)
-        table = np.empty(record[-1], np.int32)
-        table[record[:-1]] = n_a
-        a_at = np.arange(len(a_ids)) + np.repeat(record[:-1] + 1 - at.starts(n_a)[:-1], n_a)
-        table[a_at], table[a_at + np.repeat(n_a, n_a)] = a_ids, linked
-        table[np.arange(len(b_ids)) + np.repeat(record[:-1] + 1 + 2 * n_a - at.starts(n_b)[:-1], n_b)] = b_ids
-        data, edges = table.tobytes(), (4 * record).tolist()
-        self.memory.young.update((s, data[i:j]) for s, i, j in zip(strings, edges[:-1], edges[1:]))
-
-    def align(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        return [a, pa.ListArray.from_arrays(a.offsets, pa.array(linked)), b, kept]
+
+    def _align_all(self, strings: pa.Array) -> list[pa.Array]:
+        parts = [self._align(strings.slice(i, AT_ONCE)) for i in range(0, max(1, len(strings)), AT_ONCE)]
+        return [pa.concat_arrays(c) for c in zip(*parts)]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The stretches of texts that aren't empty, with a space before each text, and where each text's start.
+
+        A stretch starts at a space or line feed after another character; further white space stays with what follows it.
+        """
+        spaced = pc.binary_join_element_wise("", texts, " ")
+        data, begin = np.frombuffer(joined(spaced).as_buffer(), np.uint8), at.starts(at.lengths(spaced))
+        first = np.zeros(len(data), bool)
+        first[begin[:-1]] = True
+        if self.apart and len(data):
+            blank = np.flatnonzero((data == 32) | (data == 10))
+            before = sum(data.take(blank - k, mode="wrap").astype(np.int32) << 8 * (k - 1) for k in WHITE)
+            white = [np.isin(before & (1 << 8 * size) - 1, codes) for size, codes in WHITE.items()]
+            first[blank[~np.any(white, axis=0)]] = True
+        cut = np.flatnonzero(first)
+        offsets = np.append(cut, len(data)).astype(np.int32)
+        stretches = pa.StringArray.from_buffers(len(cut), pa.py_buffer(offsets), pa.py_buffer(data))
+        return stretches, np.searchsorted(cut, begin)
+
+    def align(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, ...]:
         """All texts' tokens one after another: A ids, B ids, links of each A token, joins; and the texts' starts
         among the A ids and among the B ids. Texts without tokens have none of them."""
-        cut = [STRETCH.findall(" " + t) if self.apart else [" " + t] for t in texts]
-        counts = [len(c) if t else 0 for c, t in zip(cut, texts)]
-        codes = pa.array(chain.from_iterable(c for c, t in zip(cut, texts) if t), pa.string()).dictionary_encode()
-        distinct = codes.dictionary.to_pylist()
-        new = self.memory.missing(distinct)
-        for i in range(0, len(new), AT_ONCE):
-            self._align(new[i:i + AT_ONCE])
-        known = [self.memory.young[s] for s in distinct]
-        order, begin = codes.indices.to_numpy().astype(np.int64), at.starts(np.array(counts, np.int64))
-        lost = at.per_text(np.array([k is None for k in known], np.int64)[order], begin) > 0
-        order = order[np.repeat(~lost, counts)]
-        begin = at.starts(np.where(lost, 0, counts))
-        table = np.frombuffer(b"".join(k for k in known if k), np.int32)
-        at_record = at.starts(np.array([len(k) // 4 if k else 0 for k in known], np.int64))
-        n_a = np.zeros(len(known), np.int64)
-        full = np.flatnonzero(np.diff(at_record))
-        n_a[full] = table[at_record[full]]
-        n_b = np.maximum(np.diff(at_record) - 1 - 2 * n_a, 0)
-        a_at, a_starts = _places(at_record[:-1] + 1, n_a, order, begin)
-        b_at, b_starts = _places(at_record[:-1] + 1 + 2 * n_a, n_b, order, begin)
-        linked = table[a_at + np.repeat(n_a[order], n_a[order])]
-        return table[a_at], table[b_at], linked >> 1, linked & 1 > 0, a_starts, b_starts
-
-
-def _places(first: np.ndarray, sizes: np.ndarray, order: np.ndarray, begin: np.ndarray
-            ) -> tuple[np.ndarray, np.ndarray]:
-    """Where to take the items of each stretch in ``order`` from, and where each text's items start."""
-    counts = sizes[order]
-    at_stretch = at.starts(counts)
-    places = np.arange(at_stretch[-1]) + np.repeat(first[order] - at_stretch[:-1], counts)
-    return places, at_stretch[begin]
+        texts = pa.array(texts, pa.string())
+        full = at.lengths(texts) > 0
+        stretches, begin = self._cut(texts.filter(pa.array(full)))
+        codes = stretches.dictionary_encode()
+        order = self.known.places(codes.dictionary, self._align_all)[codes.indices.to_numpy()]
+        a, linked, b, kept = self.known.columns
+        lost = at.per_text(~kept.to_numpy(zero_copy_only=False)[order], begin) > 0
+        order = pa.array(order[np.repeat(~lost, np.diff(begin))])
+        counts = np.zeros(len(texts), np.int64)
+        counts[full] = np.where(lost, 0, np.diff(begin))
+        a, linked, b = (c.take(order) for c in (a, linked, b))
+        begin, linked = at.starts(counts), linked.values.to_numpy()
+        return (a.values.to_numpy(), b.values.to_numpy(), linked >> 1, linked & 1 > 0,
+                a.offsets.to_numpy()[begin], b.offsets.to_numpy()[begin])
+
+
+def _texts(table: pa.Array, ids: pa.ListArray) -> pa.Array:
+    """The bytes of each list of tokens, given those of every id."""
+    tokens = table.take(ids.values)
+    ends = at.starts(at.lengths(tokens))[ids.offsets.to_numpy()].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), joined(tokens, b"").as_buffer()])
+
+
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
 @lru_cache(maxsize=1)
@@ -241,7 +251,7 @@ def align_tokenizers(docs: DataFrame, spec: str, model: bytes, id_col: str = "do
         row = TaskContext.get().partitionId() << 40
         aligner = _aligner(spec, model)
         for batch in at.text_slices(batches, budget=SLICE_BYTES):
-            a, b, linked, joined, a_starts, b_starts = aligner.align(at.plain(batch.column("text")).to_pylist())
+            a, b, linked, joined, a_starts, b_starts = aligner.align(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"),
                  _lists(a_starts, pa.array(a)), _lists(b_starts, pa.array(b)),
@@ -363,17 +373,16 @@ def _written_groups(found: _Links, group: np.ndarray, b_group: np.ndarray) -> li
     code = np.empty(len(group) + len(b_group), np.int64)
     code[np.arange(len(group)) + b_ends[group]] = 3 * found.a.astype(np.int64) + a_last
     code[np.arange(len(b_group)) + a_ends[b_group + 1]] = 3 * found.b.astype(np.int64) + 2 * b_last
-    words, starts, code = _Words(), (found.a_starts + found.b_starts).tolist(), code.tolist()
-    return [hashlib.sha256(b"".join(map(words.__getitem__, code[i:j]))[:-1]).hexdigest() if j > i else ""
-            for i, j in zip(starts[:-1], starts[1:])]
-
+    written = _written_ids(1 << int(code.max(initial=0) // 3).bit_length()).take(pa.array(code))
+    data, edges = memoryview(joined(written).as_buffer()), at.starts(at.lengths(written))[found.a_starts + found.b_starts].tolist()
+    return [hashlib.sha256(data[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(edges[:-1], edges[1:])]
 
-class _Words(dict):
-    """An id, times three, as text with the sign after it: a comma, or one more for a bar and two for a semicolon."""
 
-    def __missing__(self, code: int) -> bytes:
-        word = self[code] = f"{code // 3}{',|;'[code % 3]}".encode()
-        return word
+@lru_cache(maxsize=1)
+def _written_ids(n: int) -> pa.Array:
+    """Each id below ``n`` three times, as text with the sign after it: a comma, a bar and a semicolon."""
+    ids, signs = pa.array(np.repeat(np.arange(n), 3)).cast(pa.string()), pa.array([",", "|", ";"])
+    return pc.binary_join_element_wise(ids, signs.take(pa.array(np.tile(np.arange(3), n))), "")
 
 
 def describe_alignment(aligned: DataFrame, counts: DataFrame, most: int = MOST_PAIRS) -> DataFrame:

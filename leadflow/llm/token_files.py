@@ -14,13 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm import arrow_text as at
-from leadflow.llm.vocabulary import REMEMBERED, PlainWords, encode_apart, load
+from leadflow.llm.vocabulary import Known, PlainWords, encode_apart, lists, load
 
 FORMAT = {
     "parquet.enable.dictionary": "true",
@@ -44,41 +43,9 @@ def _words_apart(spec: str) -> bool:
     return ids(" Ab\t\n cd, ") == ids("Ab") + ids("cd,") and ids(" ") == []
 
 
-class WordIds:
-    """Ids of the words that a worker met lately, as lists. The first list has the id that ends a text, if any."""
-
-    def __init__(self, spec: str, end_id: int | None):
-        self.spec, self.plain = spec, PlainWords(load(spec))
-        self.words = pa.array([""])
-        self.ids = pa.array([[] if end_id is None else [end_id]], pa.list_(pa.int32()))
-
-    def places(self, words: pa.Array) -> np.ndarray:
-        """Where in ``ids`` each of these distinct words has its list; new words are encoded first."""
-        if len(self.words) > REMEMBERED:  # all others are forgotten
-            used = pc.is_in(self.words, pa.concat_arrays([self.words[:1], words]))
-            self.words, self.ids = self.words.filter(used), self.ids.filter(used)
-        found = pc.index_in(words, self.words)
-        if found.null_count:
-            known, new = len(self.words), words.filter(found.is_null())
-            plain = self.plain.among(new)
-            apart = new.filter(plain), new.filter(pc.invert(plain))
-            encoded = self.plain.encode(apart[0]), encode_apart(self.spec, apart[1].to_pylist())
-            self.words = pa.concat_arrays([self.words, *apart])
-            self.ids = pa.concat_arrays([self.ids, *(_lists(at.starts(counts), ids) for ids, counts in encoded)])
-            order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
-            place = np.empty(len(new), np.int32)
-            place[order] = np.arange(known, known + len(new))
-            found = pc.replace_with_mask(found, found.is_null(), pa.array(place))
-        return found.to_numpy()
-
-
 @lru_cache(maxsize=2)
-def _word_ids(spec: str, end_id: int | None) -> WordIds:
-    return WordIds(spec, end_id)
-
-
-def _lists(starts: np.ndarray, ids: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+def _known_words(spec: str) -> tuple[Known, PlainWords]:
+    return Known([pa.array([], pa.list_(pa.int32()))]), PlainWords(load(spec))
 
 
 def encode(texts: pa.Array, spec: str, end_id: int | None = None) -> pa.ListArray:
@@ -87,15 +54,17 @@ def encode(texts: pa.Array, spec: str, end_id: int | None = None) -> pa.ListArra
         found = load(spec).encode_batch_fast(at.plain(texts).to_pylist(), add_special_tokens=False)
         end = [] if end_id is None else [end_id]
         ids = [np.array(e.ids + end, np.int32) for e in found]
-        return _lists(at.starts(np.array([len(i) for i in ids], np.int64)), np.concatenate([np.zeros(0, np.int32), *ids]))
+        return lists(np.array([len(i) for i in ids], np.int64), np.concatenate([np.zeros(0, np.int32), *ids]))
 
     words, offsets = at.split_words(texts)
-    known = _word_ids(spec, end_id)
-    places = known.places(words.dictionary.cast(pa.string()))
+    known, plain = _known_words(spec)
+    places = known.places(words.dictionary.cast(pa.string()),
+                          lambda new: [plain.encode_all(new, lambda others: encode_apart(spec, others))])
     # The end is one more word after each text.
-    order = np.insert(places[words.indices.to_numpy()], offsets[1:], 0)
-    taken = known.ids.take(pa.array(order))
-    return _lists(taken.offsets.to_numpy()[offsets + np.arange(len(offsets))], taken.values)
+    ids = pa.concat_arrays([known.columns[0], pa.array([[] if end_id is None else [end_id]], pa.list_(pa.int32()))])
+    taken = ids.take(pa.array(np.insert(places[words.indices.to_numpy()], offsets[1:], len(ids) - 1)))
+    begin = taken.offsets.to_numpy()[offsets + np.arange(len(offsets))]
+    return pa.ListArray.from_arrays(pa.array(begin), taken.values)
 
 
 def _encoded(spec: str, end_id: int | None):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -13,6 +14,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
+from leadflow.llm import arrow_text as at
+
 JOINED = 200
 #: Strings a worker remembers, in each of two generations.
 REMEMBERED = 1 << 18
@@ -140,6 +143,15 @@ class PlainWords:
         """Which of the words are plain."""
         return pc.match_substring_regex(words, self.pattern) if self.pattern else pa.array(np.zeros(len(words), bool))
 
+    def encode_all(self, words: pa.Array, others: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> pa.ListArray:
+        """The ids of each word; ``others`` gives all ids, and how many each has, of words that aren't plain."""
+        plain = self.among(words)
+        found = [lists(n, ids) for ids, n in (
+            self.encode(words.filter(plain)), others(words.filter(pc.invert(plain)).to_pylist()))]
+        place = np.empty(len(words), np.int64)
+        place[np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(words))
+        return pa.concat_arrays([found[0], found[1]]).take(pa.array(place))
+
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of plain words in one array, and how many each word has."""
         parts = [self._merged(words.slice(i, MERGED)) for i in range(0, len(words), MERGED)]
@@ -149,7 +161,7 @@ class PlainWords:
         return ids, np.diff(ends, prepend=-1)
 
     def _merged(self, words: pa.Array) -> np.ndarray:
-        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "\n")[0].as_py() + "\n"
+        text = joined(words, "\n").as_py() + "\n"
         for mark in END_MARKS:
             text = text.replace(f"{mark}\n", f"\n{mark}\n")
         plain = self.normal[np.frombuffer(text.encode("utf-32-le"), np.uint32)].tobytes().decode("utf-32-le")
@@ -157,6 +169,37 @@ class PlainWords:
         return np.array(self.merges.encode_batch_fast([pieces], add_special_tokens=False)[0].ids, np.int32)
 
 
+def joined(values: pa.Array, between: str | bytes = "") -> pa.Scalar:
+    """All strings in one."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values), between)[0]
+
+
+def lists(counts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Lists of 32-bit numbers with so many values each."""
+    return pa.ListArray.from_arrays(pa.array(at.starts(counts), pa.int32()), pa.array(values, pa.int32()))
+
+
+class Known:
+    """What was found for the strings that a worker met lately, in Arrow columns, which are empty at first."""
+
+    def __init__(self, columns: list[pa.Array], size: int = REMEMBERED):
+        self.strings, self.columns, self.size = pa.array([], pa.string()), columns, size
+
+    def places(self, strings: pa.Array, find: Callable[[pa.Array], list[pa.Array]]) -> np.ndarray:
+        """The row of each of these distinct strings in the columns; ``find`` gives the columns for new strings."""
+        if len(self.strings) > self.size:  # all others are forgotten
+            used = pc.is_in(self.strings, strings)
+            self.strings, self.columns = self.strings.filter(used), [c.filter(used) for c in self.columns]
+        found = pc.index_in(strings, self.strings)
+        if found.null_count:
+            first, new = len(self.strings), strings.filter(found.is_null())
+            self.columns = [pa.concat_arrays(c) for c in zip(self.columns, find(new))]
+            self.strings = pa.concat_arrays([self.strings, new])
+            rows = np.arange(first, first + len(new), dtype=np.int32)
+            found = pc.replace_with_mask(found, found.is_null(), pa.array(rows))
+        return found.to_numpy()
+
+
 class Memory:
     """Results by string, in two generations: what is not used for long is forgotten."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,24 @@ def test_stretches_give_the_tokens_of_whole_texts(files):
         assert (a[a_starts[k]:a_starts[k + 1]].tolist(), b[b_starts[k]:b_starts[k + 1]].tolist()) == want[:2], repr(text)
 
 
+def test_new_words_are_aligned_many_at_a_time(files):
+    aligner, pick = ta.Aligner(*files), random.Random(8)
+    # Words invented for the test; only the last text has a character that one tokenizer does not keep.
+    texts = [" ".join("".join(pick.choices("aeinrstEÉß", k=9)) + pick.choice(["", ","]) for _ in range(5000)) for _ in range(4)]
+    calls = Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        aligner.align(texts)
+    finally:
+        sys.setprofile(None)
+    assert calls["c_call"] < 5000
+    texts += ["".join(pick.choices("aeinrst", k=9)) + " a▁b"]
+    a, b, _, _, a_starts, b_starts = aligner.align(texts)
+    for k, text in enumerate(texts):
+        want = plain_alignment(aligner, text)
+        assert (a[a_starts[k]:a_starts[k + 1]].tolist(), b[b_starts[k]:b_starts[k + 1]].tolist()) == want[:2]
+
+
 @pytest.mark.parametrize("most", [ta.MOST_PAIRS, 20])
 def test_alignment_and_counts_of_a_table(spark, files, most):
     aligner = ta.Aligner(*files)
